@@ -20,7 +20,7 @@ def parse_mdy(column: Column) -> Column:
     day = F.regexp_extract(column, _MDY, 2)
     year = F.regexp_extract(column, _MDY, 3)
     iso = F.concat_ws("-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(column.rlike(_MDY), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(column.rlike(_MDY), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def date_id(column: Column) -> Column:

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import STAR_TABLES
-from starmart.plans import reports
-from starmart.sources.tables import read_star
+from starmart.model import (
+    DIM_CUSTOMER, DIM_PET, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER, STAR_TABLES, Dimension,
+)
+from starmart.plans import feed, loads, profiling, reports, star
+from starmart.session import scratch_path
+from starmart.sources.tables import read_star, read_table, write_table
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +60,158 @@ def product_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def rating_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of rating with quantity and revenue over all sale rows."""
     return reports.rating_correlation(_sales(spark, folder))
+
+
+# ---------------------------------------------------------------- feed profiling
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "sale_feed")
+
+
+def typed_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed with number columns converted; unconvertible values become NULL."""
+    return feed.type_feed(_feed(spark, folder))
+
+
+def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The three feed dates parsed beside their text."""
+    return feed.parse_feed_dates(_feed(spark, folder))
+
+
+def content_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Product and pet content keys of every feed row."""
+    return feed.feed_content_keys(_feed(spark, folder))
+
+
+def cast_failure_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per converted column, filled values, failures and failing examples."""
+    return profiling.cast_failure_profile(_feed(spark, folder))
+
+
+def duplicate_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows delivered more than once, ignoring the file name."""
+    return profiling.duplicate_feed_rows(_feed(spark, folder))
+
+
+def resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of files delivered twice under different names."""
+    return profiling.resent_files(_feed(spark, folder))
+
+
+def late_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows dated before their file's period, per file and sale month."""
+    return profiling.late_sale_rows(_feed(spark, folder), read_table(spark, folder, "feed_files"))
+
+
+def product_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Product names from one supplier that split into several products."""
+    return profiling.product_variants(_feed(spark, folder))
+
+
+def email_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails that differ only in case or outer white space."""
+    return profiling.email_variants(_feed(spark, folder))
+
+
+def approx_unique_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per sale month."""
+    return profiling.approx_unique_customers_by_month(_feed(spark, folder))
+
+
+def row_count_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared against delivered row counts, per file and in total."""
+    return profiling.row_count_check(_feed(spark, folder), read_table(spark, folder, "feed_files"))
+
+
+# ---------------------------------------------------------------- staging and star
+
+def _staged(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """Stage the feed of ``folder`` into a new scratch warehouse; return staging and its folder."""
+    target = scratch_path(spark, "warehouse")
+    return loads.stage_to(_feed(spark, folder), target), target
+
+
+def stage_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging table: the typed feed with repeatable stage ids, written and read back."""
+    staged, _ = _staged(spark, folder)
+    return staged
+
+
+def feed_quality_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed values that keep rows out of a clean load, written beside staging."""
+    target = scratch_path(spark, "warehouse")
+    write_table(profiling.feed_quality_violations(_feed(spark, folder)), target, "violations")
+    return read_table(spark, target, "violations")
+
+
+def dimension_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails whose staged rows disagree on attributes."""
+    staged, _ = _staged(spark, folder)
+    return profiling.dimension_conflicts(staged)
+
+
+def _built_dimension(spark: SparkSession, folder: str, dim: Dimension) -> DataFrame:
+    staged, target = _staged(spark, folder)
+    write_table(star.build_dimension(feed.prepare(staged), dim), target, dim.table)
+    return read_table(spark, target, dim.table)
+
+
+def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension from the staged feed."""
+    return _built_dimension(spark, folder, DIM_CUSTOMER)
+
+
+def build_dim_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller dimension from the staged feed."""
+    return _built_dimension(spark, folder, DIM_SELLER)
+
+
+def build_dim_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Store dimension from the staged feed."""
+    return _built_dimension(spark, folder, DIM_STORE)
+
+
+def build_dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier dimension from the staged feed."""
+    return _built_dimension(spark, folder, DIM_SUPPLIER)
+
+
+def build_dim_pet(spark: SparkSession, folder: str) -> DataFrame:
+    """Pet dimension from the staged feed."""
+    return _built_dimension(spark, folder, DIM_PET)
+
+
+def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension from the staged feed."""
+    return _built_dimension(spark, folder, DIM_PRODUCT)
+
+
+def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Date dimension of every date the staged feed observes."""
+    staged, target = _staged(spark, folder)
+    write_table(star.build_dim_date(feed.prepare(staged)), target, "dim_date")
+    return read_table(spark, target, "dim_date")
+
+
+def build_fact_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact built from staging and the seven dimensions."""
+    staged, target = _staged(spark, folder)
+    return loads.build_star_tables(staged, target)["fact_sale"]
+
+
+def missing_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows that the fact lacks, with the first reason."""
+    target = scratch_path(spark, "warehouse")
+    write_table(feed.stage(_feed(spark, folder), keep_raw_id=True), target, "staging")
+    staged = read_table(spark, target, "staging")
+    tables = loads.build_star_tables(staged.drop("raw_id"), target)
+    return star.missing_facts(feed.prepare(staged), tables["fact_sale"])
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged, fact and missing row counts of a fresh load against the feed's row count."""
+    raw = _feed(spark, folder)
+    staged, target = _staged(spark, folder)
+    tables = loads.build_star_tables(staged, target)
+    expected = raw.count()
+    return loads.load_reconciliation(staged, tables["fact_sale"], expected)

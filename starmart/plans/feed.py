@@ -91,17 +91,14 @@ def stage_order() -> list[SortKey]:
     return keys
 
 
-def stage(
-    raw: DataFrame, *, keep_raw_id: bool = False, rows_per_range: int = 1_000_000,
-    max_ranges: int = 128,
+def number_feed(
+    raw: DataFrame, *, rows_per_range: int = 1_000_000, max_ranges: int = 128,
 ) -> DataFrame:
-    """Type the feed and number its rows: ``stage_id``, ``source_file``, 50 typed columns.
+    """The raw feed typed and numbered with ``stage_id``, keeping the raw text of converted columns.
 
-    ``stage_id`` runs 1..N in order of file name, typed id, then the other 49
-    columns as raw text (NULL first, code-point order).  Identical rows are
-    interchangeable, so a rerun gives the same ids.  Ranges are cut on file and
-    id, so no task holds more than a range of the feed.  ``keep_raw_id`` adds
-    ``raw_id``, the id as delivered, for reports on staged rows.
+    Besides ``stage_id``, ``source_file`` and the 50 typed columns, the result
+    holds ``raw_id`` and ``_order_<c>``, the delivered text (empty as NULL) of
+    every number column.  See :func:`stage` for the numbering.
     """
     ordered = raw.select(
         "source_file", blank_to_null(F.col("id")).alias("raw_id"),
@@ -110,9 +107,31 @@ def stage(
         *[blank_to_null(F.col(c)).alias(_order_column(c))
           for c in FEED_COLUMNS if c != "id" and _order_column(c) != c],
     )
-    numbered = ordered_row_number(
+    return ordered_row_number(
         ordered, stage_order(), "stage_id", bucket_keys=2,
         rows_per_range=rows_per_range, max_ranges=max_ranges,
     )
+
+
+def raw_text(name: str):
+    """In a numbered feed, the delivered text of feed column ``name`` (empty as NULL)."""
+    if name == "id":
+        return F.col("raw_id")
+    return F.col(_order_column(name))
+
+
+def stage(
+    raw: DataFrame, *, keep_raw_id: bool = False, rows_per_range: int = 1_000_000,
+    max_ranges: int = 128,
+) -> DataFrame:
+    """Type the feed and number its rows: ``stage_id``, ``source_file``, 50 typed columns.
+
+    ``stage_id`` runs 1..N in order of file name, typed id, then the other 49
+    columns as raw text (NULL first, code-point order).  Identical rows are
+    interchangeable, so a rerun gives the same ids.  Ranges are cut on file and
+    id, so no task holds more than a range of the feed.  ``keep_raw_id`` adds
+    ``raw_id``, the id as delivered, for reports on staged rows.
+    """
+    numbered = number_feed(raw, rows_per_range=rows_per_range, max_ranges=max_ranges)
     extra = ["raw_id"] if keep_raw_id else []
     return numbered.select("stage_id", "source_file", *FEED_COLUMNS, *extra)
