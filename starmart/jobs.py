@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.model import (
     DIM_CUSTOMER, DIM_PET, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER, STAR_TABLES, Dimension,
 )
+from starmart.operators import audits
 from starmart.plans import feed, loads, profiling, reports, star
-from starmart.session import scratch_path
+from starmart.session import materialize, scratch_path
 from starmart.sources.tables import read_star, read_table, write_table
 
 
@@ -62,6 +63,51 @@ def rating_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rating_correlation(_sales(spark, folder))
 
 
+def report_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes of the six reports, all computed from one flattened star."""
+    _, sizes = reports.report_set(read_star(spark, folder, STAR_TABLES))
+    return sizes
+
+
+def report_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, quantity and order totals of each report against the star's."""
+    shared = materialize(_sales(spark, folder))
+    return reports.report_sales_reconciliation(shared, reports.build_reports(shared))
+
+
+def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles 1..99 of revenue per product."""
+    return reports.approx_revenue_quantiles(_sales(spark, folder))
+
+
+def sale_amount_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact row with its global dense rank by amount and a top-100 flag."""
+    return reports.sale_amount_dense_rank(read_table(spark, folder, "fact_sale"))
+
+
+# ---------------------------------------------------------------- warehouse audits
+
+def not_null_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of every required column of the eight warehouse tables."""
+    return audits.not_null_audit(read_star(spark, folder, STAR_TABLES))
+
+
+def unique_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Primary and natural key values held by two or more rows."""
+    return audits.unique_key_audit(read_star(spark, folder, STAR_TABLES))
+
+
+def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact key values that point at no dimension row."""
+    return audits.foreign_key_audit(read_star(spark, folder, STAR_TABLES))
+
+
+def undeclared_reference_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Pet owner and product supplier emails that name no customer or supplier."""
+    names = ("dim_pet", "dim_product", "dim_customer", "dim_supplier")
+    return audits.undeclared_reference_audit(read_star(spark, folder, names))
+
+
 # ---------------------------------------------------------------- feed profiling
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1,341 @@
+"""End-to-end jobs: feed files to a checked star, star to published reports, incremental loads.
+
+Every load builds its tables in a new folder under the session's shared
+checkpoint folder, reads staging back as the single input of the dimensions
+and fact, runs the checks on the written tables, and replaces the published
+warehouse only when they pass.  A failed check, or a stop before publishing,
+leaves the previous warehouse as it was; the run can simply be repeated.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.model import (
+    DIM_CUSTOMER, KEYED_DIMENSIONS, REPORT_NAMES, STAR_TABLES, WAREHOUSE_TABLES, Dimension,
+)
+from starmart.operators import audits
+from starmart.plans import feed, loads, profiling, reports, star
+from starmart.plans.publish import FolderTarget, Target, publish_tables, published_summary
+from starmart.session import materialize, scratch_path
+from starmart.sources.csv import csv_shape, read_feed_csv, shape_failures
+from starmart.sources.tables import read_table, table_exists, write_table
+
+
+class LoadFailed(RuntimeError):
+    """A load's checks failed; nothing was replaced."""
+
+    def __init__(self, failed: Sequence[str]) -> None:
+        super().__init__("load checks failed: " + ", ".join(failed))
+        self.failed = list(failed)
+
+
+QUARANTINE_TABLES: tuple[str, ...] = WAREHOUSE_TABLES + ("quarantine", "violations")
+
+
+def check_feed_files(spark: SparkSession, paths) -> None:
+    """Stop before staging when any delivered file has a wrong header or field count."""
+    if shape_failures(csv_shape(spark, paths)).limit(1).count() > 0:
+        raise LoadFailed(["csv_shape_check"])
+
+
+def _build(raw: DataFrame, **range_options) -> tuple[str, DataFrame, dict[str, DataFrame]]:
+    """Stage ``raw`` and build the star in a new folder; return it, staging and the tables."""
+    spark = raw.sparkSession
+    build = scratch_path(spark, "build")
+    staged = loads.stage_to(raw, build, **range_options)
+    tables = loads.build_star_tables(staged, build, **range_options)
+    tables["staging"] = staged
+    return build, staged, tables
+
+
+def _publish(spark: SparkSession, build: str, warehouse: str, names: Sequence[str]) -> None:
+    """Replace the published tables by the checked tables of ``build``, in order."""
+    target = FolderTarget(warehouse)
+    for name in names:
+        target.replace(read_table(spark, build, name), name)
+
+
+def _sizes(spark: SparkSession, warehouse: str, names: Sequence[str]) -> DataFrame:
+    return loads.table_sizes({n: read_table(spark, warehouse, n) for n in names}, names)
+
+
+def _load_feed(spark: SparkSession, paths, check_files: bool) -> tuple[DataFrame, int]:
+    if check_files:
+        check_feed_files(spark, paths)
+    raw = read_feed_csv(spark, paths)
+    return raw, raw.count()
+
+
+def star_load(
+    spark: SparkSession, paths, warehouse: str, *, expected_rows: int | None = None,
+    check_files: bool = True, **range_options,
+) -> DataFrame:
+    """Load the feed files into a checked star and publish its nine tables in ``warehouse``.
+
+    The reconciliation (against ``expected_rows``, by default the records
+    read) and the NOT NULL, unique-key and foreign-key audits must all pass;
+    otherwise :class:`LoadFailed` names the failed checks and the published
+    tables stay as they were.  Returns one row per table with its row count.
+    """
+    raw, records = _load_feed(spark, paths, check_files)
+    build, staged, tables = _build(raw, **range_options)
+    checks = loads.star_checks(staged, tables, records if expected_rows is None else expected_rows)
+    failed = loads.failed_checks(checks)
+    if failed:
+        raise LoadFailed(failed)
+    _publish(spark, build, warehouse, WAREHOUSE_TABLES)
+    return _sizes(spark, warehouse, WAREHOUSE_TABLES)
+
+
+def full_refresh(
+    spark: SparkSession, paths, warehouse: str, *, expected_rows: int | None = None,
+    check_files: bool = True, **range_options,
+) -> DataFrame:
+    """Rebuild the whole warehouse beside the published one; replace all nine tables only if it passes.
+
+    Returns, per table, its row count after the run (0 for a table that never
+    existed) and whether it was replaced: true for all tables or for none.
+    Two runs over the same files give identical tables, ids included.
+    """
+    raw, records = _load_feed(spark, paths, check_files)
+    build, staged, tables = _build(raw, **range_options)
+    checks = loads.star_checks(staged, tables, records if expected_rows is None else expected_rows)
+    replaced = not loads.failed_checks(checks)
+    if replaced:
+        _publish(spark, build, warehouse, WAREHOUSE_TABLES)
+    parts = []
+    for name in WAREHOUSE_TABLES:
+        if table_exists(spark, warehouse, name):
+            count = read_table(spark, warehouse, name).agg(F.count(F.lit(1)).alias("row_count"))
+        else:
+            count = spark.range(1).select(F.lit(0).alias("row_count"))
+        parts.append(count.select(F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"),
+                                  F.lit(replaced).alias("replaced")))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def star_load_quarantine(
+    spark: SparkSession, paths, warehouse: str, *, check_files: bool = True, **range_options,
+) -> DataFrame:
+    """Load the star, setting rows that cannot reach the fact aside instead of failing.
+
+    Rows that :func:`starmart.plans.star.missing_facts` lists go to table
+    ``quarantine`` with their reason, and every value that keeps a row out of
+    a clean load is listed in ``violations``.  The load passes when staged
+    rows equal fact rows plus quarantined rows and the unique-key and
+    foreign-key audits pass; then all eleven tables are published.
+    """
+    raw, _ = _load_feed(spark, paths, check_files)
+    build = scratch_path(spark, "build")
+    write_table(feed.stage(raw, keep_raw_id=True, **range_options), build, "_staging_ids")
+    with_ids = read_table(spark, build, "_staging_ids")
+    write_table(with_ids.drop("raw_id"), build, "staging")
+    staged = read_table(spark, build, "staging")
+    tables = loads.build_star_tables(staged, build, **range_options)
+    tables["staging"] = staged
+    lost = star.missing_facts(feed.prepare(with_ids), tables["fact_sale"]).select("stage_id", "reason")
+    quarantine = with_ids.join(lost, "stage_id").select("stage_id", "source_file", *feed.FEED_COLUMNS,
+                                                        "raw_id", "reason")
+    write_table(quarantine, build, "quarantine")
+    write_table(profiling.feed_quality_violations(raw, **range_options), build, "violations")
+    counts = staged.agg(F.count(F.lit(1)).alias("s")).crossJoin(
+        tables["fact_sale"].agg(F.count(F.lit(1)).alias("f"))).crossJoin(
+        read_table(spark, build, "quarantine").agg(F.count(F.lit(1)).alias("q")))
+    checks = {
+        "quarantine_reconciliation": counts.select((F.col("s") == F.col("f") + F.col("q")).alias("passed")),
+        "unique_key_audit": audits.unique_key_audit(tables),
+        "foreign_key_audit": audits.foreign_key_audit(tables),
+    }
+    failed = loads.failed_checks(checks)
+    if failed:
+        raise LoadFailed(failed)
+    _publish(spark, build, warehouse, QUARANTINE_TABLES)
+    return _sizes(spark, warehouse, QUARANTINE_TABLES)
+
+
+def publish_reports(star_tables: Mapping[str, DataFrame], target: Target) -> DataFrame:
+    """Compute the six reports from one flattened star and replace each in ``target``.
+
+    Returns, per report read back from the target, its row count and the sum
+    of its revenue column.
+    """
+    built, _ = reports.report_set(star_tables)
+    publish_tables(built, target)
+    measures = {name: reports.REPORT_MEASURES[name][0] for name in REPORT_NAMES}
+    return published_summary(star_tables["fact_sale"].sparkSession, target, measures)
+
+
+def sales_reports_end_to_end(
+    spark: SparkSession, paths, warehouse: str, target: Target, *, on_bad_rows: str = "fail",
+    **range_options,
+) -> DataFrame:
+    """Feed files to published reports: load the star, then compute and publish the six reports.
+
+    ``on_bad_rows`` is ``'fail'`` (any failed check stops the run before a
+    report is touched) or ``'quarantine'`` (rows that cannot reach the fact are
+    set aside).  Returns one row per published report with its row count.
+    """
+    if on_bad_rows == "fail":
+        star_load(spark, paths, warehouse, **range_options)
+    elif on_bad_rows == "quarantine":
+        star_load_quarantine(spark, paths, warehouse, **range_options)
+    else:
+        raise ValueError("on_bad_rows must be 'fail' or 'quarantine'")
+    star_tables = {name: read_table(spark, warehouse, name) for name in STAR_TABLES}
+    summary = publish_reports(star_tables, target)
+    return summary.select("report_name", "row_count")
+
+
+# ---------------------------------------------------------------- incremental loads
+
+def _max_id(df: DataFrame, column: str) -> int:
+    value = df.agg(F.max(column)).first()[0]
+    return int(value or 0)
+
+
+def new_members(existing: DataFrame, prepared: DataFrame, dim: Dimension, **range_options) -> DataFrame:
+    """Members of ``dim`` in ``prepared`` whose natural key ``existing`` lacks, with ids after its largest.
+
+    Keys compare exactly.  New ids continue in natural-key order; existing
+    rows are not touched.
+    """
+    members = star.dimension_members(prepared, dim)
+    known = existing.select(F.col(dim.natural_key)).where(F.col(dim.natural_key).isNotNull()).distinct()
+    fresh = members.join(known, dim.natural_key, "left_anti")
+    first_id = _max_id(existing, dim.id_column) + 1
+    return star.number_members(fresh, dim, first_id=first_id, **range_options)
+
+
+def upsert_dimension(existing: DataFrame, staged: DataFrame, dim: Dimension = DIM_CUSTOMER, **range_options) -> DataFrame:
+    """The existing dimension, unchanged and with its repeats, plus the staged feed's new members."""
+    added = new_members(existing, feed.prepare(staged), dim, **range_options)
+    return existing.select(*dim.output_columns).unionByName(added)
+
+
+def upsert_dimension_table(
+    spark: SparkSession, warehouse: str, staged: DataFrame, dim: Dimension = DIM_CUSTOMER, **range_options,
+) -> DataFrame:
+    """Merge the staged feed's new members into table ``dim`` of ``warehouse``, in place.
+
+    The merged rows are checkpointed before the table is overwritten, so the
+    write never reads the files it replaces.
+    """
+    merged = materialize(upsert_dimension(read_table(spark, warehouse, dim.table), staged, dim, **range_options))
+    write_table(merged, warehouse, dim.table)
+    return read_table(spark, warehouse, dim.table)
+
+
+LOADED_FILES = "loaded_files"
+
+
+def _load_id(files: DataFrame) -> str:
+    """A name for a set of file names that does not depend on their order."""
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.pmod(F.xxhash64("source_file"), F.lit(2147483647))).alias("h1"),
+        F.sum(F.pmod(F.hash("source_file"), F.lit(2147483647))).alias("h2"),
+    ).first()
+    return f"{row['n']}-{row['h1']}-{row['h2']}"
+
+
+def _lookup(table: DataFrame, dim: Dimension) -> DataFrame:
+    """One id per natural key of a dimension that may hold repeated rows (the smallest id)."""
+    return table.where(F.col(dim.natural_key).isNotNull()).groupBy(dim.natural_key) \
+        .agg(F.min(dim.id_column).alias(dim.id_column))
+
+
+def incremental_star_load(
+    spark: SparkSession, raw: DataFrame, warehouse: str, **range_options,
+) -> DataFrame:
+    """Extend the warehouse with the feed rows of files not loaded before.
+
+    New dimension members get ids after each table's largest id; known
+    members keep theirs.  Fact rows get ``sale_id`` and ``source_stage_id``
+    equal to the table's largest value before the load plus ``stage_id``.
+    Table ``loaded_files`` records each file, first as pending with those
+    largest values and then as done, so a rerun after success adds nothing and
+    a rerun after a stop adds exactly what is missing: dimensions compare by
+    natural key, and fact rows by id within the load's id range.
+    Returns ``table_name``, ``rows_before`` and ``rows_added`` per table.
+    """
+    names = ("dim_customer", "dim_seller", "dim_store", "dim_supplier", "dim_pet", "dim_product",
+             "dim_date", "fact_sale")
+    before = {n: read_table(spark, warehouse, n).count() for n in names}
+    if table_exists(spark, warehouse, LOADED_FILES):
+        ledger = materialize(read_table(spark, warehouse, LOADED_FILES))
+    else:
+        ledger = None
+    incoming = raw
+    if ledger is not None:
+        done = ledger.where(F.col("status") == "done").select(F.col("file_name").alias("source_file"))
+        incoming = raw.join(done, "source_file", "left_anti")
+    incoming = materialize(incoming)
+    files = incoming.select("source_file").distinct()
+    if files.limit(1).count() > 0:
+        load_id = _load_id(files)
+        pending = None if ledger is None else ledger.where(
+            (F.col("status") == "pending") & (F.col("load_id") == load_id)).limit(1).collect()
+        if pending:
+            sale_base, stage_base = pending[0]["sale_id_base"], pending[0]["stage_id_base"]
+        else:
+            fact = read_table(spark, warehouse, "fact_sale")
+            sale_base, stage_base = _max_id(fact, "sale_id"), _max_id(fact, "source_stage_id")
+            _record_files(files, warehouse, load_id, sale_base, stage_base, "pending")
+        build = scratch_path(spark, "increment")
+        staged = loads.stage_to(incoming, build, **range_options)
+        prepared = feed.prepare(staged)
+        for dim in KEYED_DIMENSIONS:
+            existing = read_table(spark, warehouse, dim.table)
+            write_table(new_members(existing, prepared, dim, **range_options), build, dim.table)
+            write_table(read_table(spark, build, dim.table), warehouse, dim.table, mode="append")
+        dates = read_table(spark, warehouse, "dim_date")
+        fresh_dates = star.observed_dates(prepared).join(
+            dates.select("full_date"), "full_date", "left_anti")
+        write_table(star.calendar(fresh_dates), build, "dim_date")
+        write_table(read_table(spark, build, "dim_date"), warehouse, "dim_date", mode="append")
+        lookups = {dim.table: _lookup(read_table(spark, warehouse, dim.table), dim) for dim in KEYED_DIMENSIONS}
+        # Every sale date of the increment is now in dim_date, so the date key needs no lookup.
+        fact_rows = star.build_fact(prepared, lookups)
+        fact_rows = fact_rows.withColumns({
+            "sale_id": F.col("sale_id") + F.lit(sale_base),
+            "source_stage_id": F.col("source_stage_id") + F.lit(stage_base),
+        })
+        present = read_table(spark, warehouse, "fact_sale").where(F.col("sale_id") > F.lit(sale_base)) \
+            .select("sale_id")
+        write_table(fact_rows.join(present, "sale_id", "left_anti").select(*fact_rows.columns), build, "fact_sale")
+        write_table(read_table(spark, build, "fact_sale"), warehouse, "fact_sale", mode="append")
+        _record_files(files, warehouse, load_id, sale_base, stage_base, "done")
+    parts = []
+    for n in names:
+        after = read_table(spark, warehouse, n).agg(F.count(F.lit(1)).alias("a"))
+        parts.append(after.select(
+            F.lit(n).alias("table_name"), F.lit(before[n]).cast("bigint").alias("rows_before"),
+            (F.col("a") - F.lit(before[n])).cast("bigint").alias("rows_added"),
+        ))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def _record_files(files: DataFrame, warehouse: str, load_id: str, sale_base: int, stage_base: int,
+                  status: str) -> None:
+    write_table(files.select(
+        F.col("source_file").alias("file_name"), F.lit(load_id).alias("load_id"),
+        F.lit(sale_base).cast("bigint").alias("sale_id_base"),
+        F.lit(stage_base).cast("bigint").alias("stage_id_base"), F.lit(status).alias("status"),
+    ), warehouse, LOADED_FILES, mode="append")
+
+
+__all__ = [
+    "LoadFailed", "check_feed_files", "star_load", "full_refresh", "star_load_quarantine",
+    "publish_reports", "sales_reports_end_to_end", "new_members", "upsert_dimension",
+    "upsert_dimension_table", "incremental_star_load",
+]

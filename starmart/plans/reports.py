@@ -322,3 +322,82 @@ REPORT_MEASURES: dict[str, tuple[str, str, str]] = {
 def build_reports(sales: DataFrame) -> dict[str, DataFrame]:
     """The six reports over one enriched-sales DataFrame, in publishing order."""
     return {name: REPORT_BUILDERS[name](sales) for name in REPORT_NAMES}
+
+
+def report_set(star: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The six reports from one flattened star, and their sizes.
+
+    The star is joined once and the 30-column result is checkpointed, so all
+    six reports read the same stored rows instead of repeating the seven joins.
+    Returns the reports by name, in publishing order, and one row per report
+    with ``report_name`` and ``row_count``.
+    """
+    sales = materialize(sales_enriched(star))
+    reports = build_reports(sales)
+    sizes = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("report_name"), F.col("row_count").cast("bigint"))
+        for name, df in reports.items()
+    ]
+    result = sizes[0]
+    for part in sizes[1:]:
+        result = result.unionByName(part)
+    return reports, result
+
+
+def report_sales_reconciliation(sales: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Per report: its revenue, quantity and order totals, and whether they equal the star's.
+
+    NULL sums count as 0 on both sides.  Each report is reduced to one row by a
+    partial aggregation; the star's totals are one more row.
+    """
+    star_totals = sales.agg(
+        F.coalesce(F.sum("sale_total_price"), F.lit(0)).cast("decimal(38,2)").alias("_rev"),
+        F.coalesce(F.sum("sale_quantity"), F.lit(0)).cast("bigint").alias("_qty"),
+        F.count(F.lit(1)).cast("bigint").alias("_rows"),
+    )
+    parts = []
+    for name, df in reports.items():
+        revenue, quantity, orders = REPORT_MEASURES[name]
+        parts.append(df.agg(
+            F.coalesce(F.sum(revenue), F.lit(0)).cast("decimal(38,2)").alias("revenue_total"),
+            F.coalesce(F.sum(quantity), F.lit(0)).cast("bigint").alias("quantity_total"),
+            F.coalesce(F.sum(orders), F.lit(0)).cast("bigint").alias("orders_total"),
+        ).select(F.lit(name).alias("report_name"), "*"))
+    totals = parts[0]
+    for part in parts[1:]:
+        totals = totals.unionByName(part)
+    return totals.crossJoin(F.broadcast(star_totals)).select(
+        "report_name", "revenue_total", "quantity_total", "orders_total",
+        ((F.col("revenue_total") == F.col("_rev")) & (F.col("quantity_total") == F.col("_qty"))
+         & (F.col("orders_total") == F.col("_rows"))).alias("matches"),
+    )
+
+
+def approx_revenue_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Percentiles 1..99 of revenue per product, with rank error at most 1/``accuracy`` of the products.
+
+    ``percentile_approx`` keeps a bounded quantile summary per task and merges
+    the summaries, so memory does not grow with the number of products.  The
+    result makes range boundaries for bucketed global ranks.
+    """
+    revenue = sales.groupBy("product_id").agg(F.sum("sale_total_price").alias("revenue")) \
+        .where(F.col("revenue").isNotNull())
+    levels = F.array(*[F.lit(p / 100.0) for p in range(1, 100)])
+    found = revenue.agg(F.percentile_approx("revenue", levels, accuracy).alias("q"))
+    return found.select(F.posexplode("q").alias("i", "revenue_at")).select(
+        (F.col("i") + 1).cast("int").alias("percentile"), F.col("revenue_at").cast("decimal(22,2)"),
+    )
+
+
+def sale_amount_dense_rank(fact: DataFrame, top: int = 100, **range_options) -> DataFrame:
+    """Every fact row with its dense rank by amount (descending, NULL last), then date id, and a top flag."""
+    rows = fact.select("sale_id", "sale_total_price", "sale_date_id")
+    ranked = global_dense_rank(
+        rows, [desc("sale_total_price"), asc("sale_date_id")], "amount_rank", **range_options,
+    )
+    return ranked.select(
+        F.col("sale_id").cast("bigint"), F.col("sale_total_price").cast("decimal(12,2)"),
+        F.col("sale_date_id").cast("int"), F.col("amount_rank").cast("int"),
+        (F.col("amount_rank") <= top).alias("is_top_100"),
+    )
