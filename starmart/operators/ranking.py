@@ -1,36 +1,41 @@
 """Global ranks and row numbers without gathering all rows in one partition.
 
 A window ordered over a whole table (``dense_rank() over (order by m)``) makes
-Spark move every row into a single partition.  These operators cut the sort
-order into ranges instead:
+Spark move every row into a single partition.  These operators number rows in
+parallel instead:
 
 1. Rank the distinct sort-key tuples, not the rows: a value shared by many rows
-   is ranked once, so hot keys cannot overload a task.
-2. Sample the tuples and fix range boundaries as literals, once.  Every later
-   evaluation assigns a tuple to the same range, and equal tuples always share
-   one.
-3. Rank within each range (``Window.partitionBy(range)``), then add the number
-   of tuples in all earlier ranges, a table with one row per range.
-4. Join the ranks back to the rows on the sort key, NULL-safe.
-
-The result equals the single-partition window exactly.
+   is ranked once, so a hot key cannot overload a task.
+2. Range-partition the tuples on the sort order (``repartitionByRange``, whose
+   boundaries Spark samples), sort each partition, and tag every row with
+   ``monotonically_increasing_id``: the partition index in the high bits and
+   the row's position in its sorted partition in the low bits.  The result is
+   written once to the shared checkpoint folder, so every later read sees the
+   same partitions and positions.
+3. Count the rows of each partition (one row per partition), turn the counts
+   into running offsets, and add each row's offset to its position.
+4. Join the numbers back to the rows on the sort key, NULL-safe.
+
+The number of partitions grows with the data (``rows_per_range`` rows each),
+so no task holds more than a range of the table.  The result equals the
+single-partition window exactly.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.session import materialize
 
-_BUCKET = "_range_bucket"
-_LOCAL = "_range_local"
+_POSITION = "_range_position"
+_PART = "_range_part"
 _OFFSET = "_range_offset"
+# monotonically_increasing_id keeps the row's position within its partition in the low 33 bits.
+_POSITION_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -58,131 +63,36 @@ def asc(column: str) -> SortKey:
     return SortKey(column)
 
 
-class _Reversed:
-    """Wraps a value so that Python sorts it in descending order."""
-
-    __slots__ = ("value",)
-
-    def __init__(self, value: Any) -> None:
-        self.value = value
-
-    def __eq__(self, other: object) -> bool:
-        return isinstance(other, _Reversed) and self.value == other.value
-
-    def __lt__(self, other: "_Reversed") -> bool:
-        return other.value < self.value
-
-
-def _python_sort_key(keys: list[SortKey], values: tuple) -> tuple:
-    """Python sort key that orders sampled tuples exactly as Spark orders them.
-
-    Strings compare by code point in both (UTF-8 byte order equals code-point order).
-    """
-    out = []
-    for key, value in zip(keys, values):
-        if value is None:
-            out.append((0 if key.nulls_first else 2, None))
-        else:
-            out.append((1, _Reversed(value) if key.descending else value))
-    return tuple(out)
-
-
-def _after(key: SortKey, column: Column, bound: Any) -> Column:
-    """``column`` sorts strictly after the literal ``bound`` under ``key``."""
-    if bound is None:
-        return column.isNotNull() if key.nulls_first else F.lit(False)
-    beyond = column < F.lit(bound) if key.descending else column > F.lit(bound)
-    if key.nulls_first:
-        return F.coalesce(beyond, F.lit(False))
-    return column.isNull() | F.coalesce(beyond, F.lit(False))
-
-
-def _equal(column: Column, bound: Any) -> Column:
-    if bound is None:
-        return column.isNull()
-    return F.coalesce(column == F.lit(bound), F.lit(False))
-
-
-def _at_or_after(keys: list[SortKey], columns: list[Column], bound: tuple) -> Column:
-    """The tuple of ``columns`` sorts at or after the literal tuple ``bound``."""
-    result = F.lit(True)
-    for key, column, value in reversed(list(zip(keys, columns, bound))):
-        result = _after(key, column, value) | (_equal(column, value) & result)
-    return result
-
-
-def _bucket_expr(keys: list[SortKey], columns: list[Column], bounds: list[tuple]) -> Column:
-    """Number of boundaries at or before the row's tuple, as a binary search."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_at_or_after(keys, columns, bounds[mid]), search(mid + 1, hi)).otherwise(
-            search(lo, mid)
-        )
-
-    return search(0, len(bounds))
-
-
-def _range_bounds(
-    tuples: DataFrame, keys: list[SortKey], count: int, rows_per_range: int, max_ranges: int,
-    oversample: int = 32,
-) -> list[tuple]:
-    """Pick range boundaries from a bounded sample of ``tuples``."""
-    ranges = max(1, min(max_ranges, math.ceil(count / max(1, rows_per_range))))
-    if ranges <= 1:
-        return []
-    wanted = ranges * oversample
-    fraction = min(1.0, 1.5 * wanted / count)
-    sample = tuples.select(*[k.column for k in keys]).sample(fraction=fraction, seed=17)
-    rows = [tuple(r) for r in sample.limit(4 * wanted).collect()]
-    rows.sort(key=functools.partial(_python_sort_key, keys))
-    bounds: list[tuple] = []
-    for i in range(1, ranges):
-        candidate = rows[min(len(rows) - 1, i * len(rows) // ranges)] if rows else None
-        if candidate is None:
-            continue
-        if not bounds or _python_sort_key(keys, bounds[-1]) < _python_sort_key(keys, candidate):
-            bounds.append(candidate)
-    return bounds
-
-
-def _rank_distinct(
-    tuples: DataFrame, keys: list[SortKey], bucket_keys: int, rank_col: str,
-    rows_per_range: int, max_ranges: int, ties: str,
+def _number_in_order(
+    df: DataFrame, keys: list[SortKey], range_keys: int, number_col: str, rows_per_range: int,
 ) -> DataFrame:
-    """Number the rows of ``tuples`` 1..N in sort order (``ties`` picks the window function)."""
-    tuples = materialize(tuples)
-    count = tuples.count()
-    lead = keys[:bucket_keys]
-    bounds = _range_bounds(tuples, lead, count, rows_per_range, max_ranges)
-    bucket = _bucket_expr(lead, [F.col(k.column) for k in lead], bounds) if bounds else F.lit(0)
-    with_bucket = tuples.withColumn(_BUCKET, bucket)
-    window = Window.partitionBy(_BUCKET).orderBy(*[k.order() for k in keys])
-    number = F.row_number() if ties == "row_number" else F.dense_rank()
-    local = with_bucket.withColumn(_LOCAL, number.over(window))
-    if not bounds:
-        return local.withColumn(rank_col, F.col(_LOCAL).cast("long")).drop(_BUCKET, _LOCAL)
-    # Size of each range in ranks: one row per range, so the offsets are a tiny table.
-    if ties == "row_number":
-        sizes = with_bucket.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_size"))
-    else:
-        sizes = local.groupBy(_BUCKET).agg(F.max(_LOCAL).alias("_size"))
+    """Add ``number_col``: 1..N over the rows of ``df`` in ``keys`` order (ties in an open order)."""
+    source = materialize(df)
+    count = source.count()
+    ranges = max(1, math.ceil(count / max(1, rows_per_range)))
+    order = [k.order() for k in keys]
+    ranged = materialize(
+        source.repartitionByRange(ranges, *[k.order() for k in keys[:range_keys]])
+        .sortWithinPartitions(*order)
+        .withColumn(_POSITION, F.monotonically_increasing_id())
+    )
+    part = F.shiftright(F.col(_POSITION), _POSITION_BITS)
+    sizes = ranged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_size"))
+    # One row per partition: a table that grows with the data only by rows_per_range.
     offsets = sizes.select(
-        _BUCKET,
-        (F.sum("_size").over(Window.orderBy(_BUCKET)) - F.col("_size")).alias(_OFFSET),
+        _PART, (F.sum("_size").over(Window.orderBy(_PART)) - F.col("_size")).alias(_OFFSET),
     )
+    local = F.col(_POSITION).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     return (
-        local.join(F.broadcast(offsets), _BUCKET)
-        .withColumn(rank_col, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
-        .drop(_BUCKET, _LOCAL, _OFFSET)
+        ranged.withColumn(_PART, part)
+        .join(F.broadcast(offsets), _PART)
+        .withColumn(number_col, (F.col(_OFFSET) + local + F.lit(1)).cast("long"))
+        .drop(_POSITION, _PART, _OFFSET)
     )
 
 
 def global_dense_rank(
     df: DataFrame, keys: list[SortKey], rank_col: str, *, rows_per_range: int = 1_000_000,
-    max_ranges: int = 128,
 ) -> DataFrame:
     """Add ``rank_col``: the dense rank of each row's key tuple over the whole of ``df``.
 
@@ -192,7 +102,7 @@ def global_dense_rank(
     names = [k.column for k in keys]
     tuples = df.select(*names).distinct()
     # The tuples are distinct, so numbering them in order gives the dense rank.
-    ranked = _rank_distinct(tuples, keys, len(keys), rank_col, rows_per_range, max_ranges, "row_number")
+    ranked = _number_in_order(tuples, keys, len(keys), rank_col, rows_per_range)
     renamed = ranked.select(*[F.col(n).alias(f"_rk{i}") for i, n in enumerate(names)], rank_col)
     condition = [df[n].eqNullSafe(renamed[f"_rk{i}"]) for i, n in enumerate(names)]
     return df.join(renamed, condition, "inner").drop(*[f"_rk{i}" for i in range(len(names))])
@@ -200,7 +110,7 @@ def global_dense_rank(
 
 def ordered_row_number(
     df: DataFrame, keys: list[SortKey], id_col: str, *, bucket_keys: int | None = None,
-    rows_per_range: int = 1_000_000, max_ranges: int = 128,
+    rows_per_range: int = 1_000_000,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows of ``df`` 1..N in ``keys`` order.
 
@@ -209,4 +119,4 @@ def ordered_row_number(
     leading keys should separate rows well.
     """
     lead = len(keys) if bucket_keys is None else bucket_keys
-    return _rank_distinct(df, keys, lead, id_col, rows_per_range, max_ranges, "row_number")
+    return _number_in_order(df, keys, lead, id_col, rows_per_range)

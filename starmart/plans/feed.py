@@ -92,7 +92,7 @@ def stage_order() -> list[SortKey]:
 
 
 def number_feed(
-    raw: DataFrame, *, rows_per_range: int = 1_000_000, max_ranges: int = 128,
+    raw: DataFrame, *, rows_per_range: int = 1_000_000,
 ) -> DataFrame:
     """The raw feed typed and numbered with ``stage_id``, keeping the raw text of converted columns.
 
@@ -109,7 +109,7 @@ def number_feed(
     )
     return ordered_row_number(
         ordered, stage_order(), "stage_id", bucket_keys=2,
-        rows_per_range=rows_per_range, max_ranges=max_ranges,
+        rows_per_range=rows_per_range,
     )
 
 
@@ -122,7 +122,6 @@ def raw_text(name: str):
 
 def stage(
     raw: DataFrame, *, keep_raw_id: bool = False, rows_per_range: int = 1_000_000,
-    max_ranges: int = 128,
 ) -> DataFrame:
     """Type the feed and number its rows: ``stage_id``, ``source_file``, 50 typed columns.
 
@@ -132,6 +131,6 @@ def stage(
     id, so no task holds more than a range of the feed.  ``keep_raw_id`` adds
     ``raw_id``, the id as delivered, for reports on staged rows.
     """
-    numbered = number_feed(raw, rows_per_range=rows_per_range, max_ranges=max_ranges)
+    numbered = number_feed(raw, rows_per_range=rows_per_range)
     extra = ["raw_id"] if keep_raw_id else []
     return numbered.select("stage_id", "source_file", *FEED_COLUMNS, *extra)

@@ -34,10 +34,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once, write it as a Parquet table in the shared checkpoint folder, and read it back.
 
-    Later plans read the checkpoint files instead of recomputing the input, and
-    a lost executor only costs a re-read, never a different result.
+    Later plans read the written files instead of recomputing the input, so a
+    lost executor only costs a re-read, never a different result.  Unlike an
+    RDD checkpoint, the input is computed once, and reads of the table prune
+    columns and push filters down.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

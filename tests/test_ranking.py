@@ -28,7 +28,7 @@ def test_dense_rank_matches_window_over_many_ranges(spark):
     df = spark.createDataFrame(_rows(400, 1), "i int, a int, b string")
     for keys in ([desc("a"), asc("b")], [asc("a"), desc("b")],
                  [SortKey("a", descending=True, nulls_first=True), SortKey("b", nulls_first=True)]):
-        ranked = global_dense_rank(df, keys, "r", rows_per_range=7, max_ranges=40)
+        ranked = global_dense_rank(df, keys, "r", rows_per_range=7)
         got = {row["i"]: row["r"] for row in ranked.collect()}
         expected = {row["i"]: row["expected"] for row in _plain(df, keys).collect()}
         assert got == expected
