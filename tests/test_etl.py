@@ -8,7 +8,7 @@ import pytest
 
 
 from starmart.model import WAREHOUSE_TABLES
-from starmart.plans import loads, pipeline
+from starmart.plans import etl, loads
 from starmart.plans.publish import FolderTarget
 from starmart.sources.tables import read_table
 
@@ -42,25 +42,25 @@ def _tables(spark, warehouse):
 def test_star_load_publishes_and_reruns_identically(spark, scratch):
     feed = _files(f"{scratch}/in", [("a.csv", _clean_rows(0)), ("b.csv", _clean_rows(3))])
     warehouse = f"{scratch}/wh"
-    sizes = {r["table_name"]: r["row_count"] for r in pipeline.star_load(spark, feed, warehouse).collect()}
+    sizes = {r["table_name"]: r["row_count"] for r in etl.star_load(spark, feed, warehouse).collect()}
     assert sizes["staging"] == 6 and sizes["fact_sale"] == 6 and sizes["dim_customer"] == 6
     first = _tables(spark, warehouse)
-    pipeline.star_load(spark, feed, warehouse)
+    etl.star_load(spark, feed, warehouse)
     assert _tables(spark, warehouse) == first
 
 
 def test_failed_load_keeps_previous_warehouse(spark, scratch):
     warehouse = f"{scratch}/wh"
-    pipeline.star_load(spark, _files(f"{scratch}/good", [("a.csv", _clean_rows(0))]), warehouse)
+    etl.star_load(spark, _files(f"{scratch}/good", [("a.csv", _clean_rows(0))]), warehouse)
     before = _tables(spark, warehouse)
     bad = _clean_rows(5)
     bad[0]["seller_email"] = None
     bad_feed = _files(f"{scratch}/bad", [("a.csv", bad)])
-    with pytest.raises(pipeline.LoadFailed) as failure:
-        pipeline.star_load(spark, bad_feed, warehouse)
+    with pytest.raises(etl.LoadFailed) as failure:
+        etl.star_load(spark, bad_feed, warehouse)
     assert "load_reconciliation" in failure.value.failed
     assert _tables(spark, warehouse) == before
-    refresh = pipeline.full_refresh(spark, bad_feed, warehouse).collect()
+    refresh = etl.full_refresh(spark, bad_feed, warehouse).collect()
     assert {r["replaced"] for r in refresh} == {False}
     assert {r["table_name"]: r["row_count"] for r in refresh}["fact_sale"] == 3
     assert _tables(spark, warehouse) == before
@@ -72,7 +72,7 @@ def test_quarantine_sets_lost_rows_aside(spark, scratch):
     rows[2]["sale_date"] = "2/30/2024"
     feed = _files(f"{scratch}/in", [("a.csv", rows)])
     warehouse = f"{scratch}/wh"
-    sizes = {r["table_name"]: r["row_count"] for r in pipeline.star_load_quarantine(spark, feed, warehouse).collect()}
+    sizes = {r["table_name"]: r["row_count"] for r in etl.star_load_quarantine(spark, feed, warehouse).collect()}
     assert (sizes["staging"], sizes["fact_sale"], sizes["quarantine"]) == (3, 1, 2)
     reasons = sorted(r["reason"] for r in read_table(spark, warehouse, "quarantine").collect())
     assert reasons == ["sale_date", "store_email"]
@@ -81,29 +81,29 @@ def test_quarantine_sets_lost_rows_aside(spark, scratch):
 def test_end_to_end_publishes_reports_only_after_a_load(spark, scratch):
     feed = _files(f"{scratch}/in", [("a.csv", _clean_rows(0))])
     target = FolderTarget(f"{scratch}/reports")
-    out = pipeline.sales_reports_end_to_end(spark, feed, f"{scratch}/wh", target).collect()
+    out = etl.sales_reports_end_to_end(spark, feed, f"{scratch}/wh", target).collect()
     assert [r["report_name"] for r in out][0] == "product_sales_report"
     bad = _clean_rows(0)
     bad[0]["customer_email"] = None
     other = FolderTarget(f"{scratch}/reports2")
-    with pytest.raises(pipeline.LoadFailed):
-        pipeline.sales_reports_end_to_end(spark, _files(f"{scratch}/bad", [("a.csv", bad)]), f"{scratch}/wh2", other)
+    with pytest.raises(etl.LoadFailed):
+        etl.sales_reports_end_to_end(spark, _files(f"{scratch}/bad", [("a.csv", bad)]), f"{scratch}/wh2", other)
     assert not other.exists(spark, "product_sales_report")
 
 
 def test_incremental_load_appends_once(spark, scratch):
     warehouse = f"{scratch}/wh"
-    pipeline.star_load(spark, _files(f"{scratch}/in", [("a.csv", _clean_rows(0))]), warehouse)
+    etl.star_load(spark, _files(f"{scratch}/in", [("a.csv", _clean_rows(0))]), warehouse)
     before = {n: read_table(spark, warehouse, n).collect() for n in ("dim_customer", "fact_sale")}
     raw = feed_frame(spark, [("b.csv", r) for r in _clean_rows(2)])
-    added = {r["table_name"]: r["rows_added"] for r in pipeline.incremental_star_load(spark, raw, warehouse).collect()}
+    added = {r["table_name"]: r["rows_added"] for r in etl.incremental_star_load(spark, raw, warehouse).collect()}
     assert added["fact_sale"] == 3 and added["dim_customer"] == 2
     customers = read_table(spark, warehouse, "dim_customer")
     assert set(before["dim_customer"]) <= set(customers.collect())
     assert sorted(r["customer_id"] for r in customers.collect()) == [1, 2, 3, 4, 5]
     fact_ids = sorted(r["sale_id"] for r in read_table(spark, warehouse, "fact_sale").collect())
     assert fact_ids == [1, 2, 3, 4, 5, 6]
-    again = pipeline.incremental_star_load(spark, raw, warehouse).collect()
+    again = etl.incremental_star_load(spark, raw, warehouse).collect()
     assert {r["rows_added"] for r in again} == {0}
 
 
@@ -112,9 +112,9 @@ def test_customer_upsert_keeps_known_rows(spark, scratch):
         [(7, "A", "B", 30, "c0@shop.test", "X", None), (7, "A", "B", 30, "c0@shop.test", "X", None)],
         "customer_id long, first_name string, last_name string, age int, email string, country string, postal_code string")
     staged = loads.stage_to(feed_frame(spark, [("a.csv", r) for r in _clean_rows(0)]), f"{scratch}/st")
-    merged = pipeline.upsert_dimension(existing, staged).collect()
+    merged = etl.upsert_dimension(existing, staged).collect()
     assert len(merged) == 4
     assert sorted(r["customer_id"] for r in merged) == [7, 7, 8, 9]
     assert [r["email"] for r in sorted(merged, key=lambda r: r["customer_id"])][2:] == ["c1@shop.test", "c2@shop.test"]
     merged_df = spark.createDataFrame(merged, existing.schema)
-    assert pipeline.upsert_dimension(merged_df, staged).count() == 4
+    assert etl.upsert_dimension(merged_df, staged).count() == 4
