@@ -145,11 +145,11 @@ def star_load_quarantine(
                                                         "raw_id", "reason")
     write_table(quarantine, build, "quarantine")
     write_table(profiling.feed_quality_violations(raw, **range_options), build, "violations")
-    counts = staged.agg(F.count(F.lit(1)).alias("s")).crossJoin(
-        tables["fact_sale"].agg(F.count(F.lit(1)).alias("f"))).crossJoin(
-        read_table(spark, build, "quarantine").agg(F.count(F.lit(1)).alias("q")))
+    fact_rows = tables["fact_sale"].agg(F.count(F.lit(1))).scalar()
+    quarantined = read_table(spark, build, "quarantine").agg(F.count(F.lit(1))).scalar()
     checks = {
-        "quarantine_reconciliation": counts.select((F.col("s") == F.col("f") + F.col("q")).alias("passed")),
+        "quarantine_reconciliation": staged.agg(
+            (F.count(F.lit(1)) == fact_rows + quarantined).alias("passed")),
         "unique_key_audit": audits.unique_key_audit(tables),
         "foreign_key_audit": audits.foreign_key_audit(tables),
     }

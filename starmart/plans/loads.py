@@ -45,12 +45,13 @@ def build_star_tables(staged: DataFrame, folder: str, **range_options) -> dict[s
 
 def load_reconciliation(staged: DataFrame, fact: DataFrame, expected_rows: int | None = None) -> DataFrame:
     """One row: staged rows, fact rows, staged rows missing from the fact, and whether all agree."""
-    stage_rows = staged.agg(F.count(F.lit(1)).alias("stage_rows"))
-    fact_rows = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
+    fact_rows = fact.agg(F.count(F.lit(1))).scalar()
     missing = staged.select("stage_id").join(
         fact.select(F.col("source_stage_id").alias("stage_id")), "stage_id", "left_anti",
-    ).agg(F.count(F.lit(1)).alias("missing_fact_rows"))
-    row = stage_rows.crossJoin(fact_rows).crossJoin(missing)
+    ).agg(F.count(F.lit(1))).scalar()
+    row = staged.agg(F.count(F.lit(1)).alias("stage_rows")).select(
+        "stage_rows", fact_rows.alias("fact_rows"), missing.alias("missing_fact_rows"),
+    )
     expected = F.col("stage_rows") if expected_rows is None else F.lit(expected_rows)
     row = row.withColumn("expected_rows", expected.cast("bigint"))
     return row.select(

@@ -285,9 +285,10 @@ def product_quality_report(sales: DataFrame, **range_options) -> DataFrame:
         "is_highest_rated_top_10": F.col("best_rating_rank") <= 10,
         "is_lowest_rated_top_10": F.col("worst_rating_rank") <= 10,
     })
-    # One row of correlations: a broadcast of a single row.
-    correlations = rating_correlation(sales).drop("sale_rows")
-    report = report.crossJoin(F.broadcast(correlations))
+    # Each correlation is a scalar subquery: computed once over all sales, then a constant per row.
+    names = ("rating_quantity_correlation", "rating_revenue_correlation")
+    correlations = rating_correlation(sales).select(F.struct(*names)).scalar()
+    report = report.withColumns({name: correlations[name] for name in names})
     return _finish(report, [
         ("product_id", "bigint"), ("product_name", "string"), ("product_category", "string"),
         ("product_rating", "decimal(3,2)"), ("product_reviews", "int"), ("quantity_sold", "bigint"),
@@ -367,10 +368,11 @@ def report_sales_reconciliation(sales: DataFrame, reports: Mapping[str, DataFram
     totals = parts[0]
     for part in parts[1:]:
         totals = totals.unionByName(part)
-    return totals.crossJoin(F.broadcast(star_totals)).select(
+    star = star_totals.select(F.struct("*")).scalar()
+    return totals.select(
         "report_name", "revenue_total", "quantity_total", "orders_total",
-        ((F.col("revenue_total") == F.col("_rev")) & (F.col("quantity_total") == F.col("_qty"))
-         & (F.col("orders_total") == F.col("_rows"))).alias("matches"),
+        ((F.col("revenue_total") == star["_rev"]) & (F.col("quantity_total") == star["_qty"])
+         & (F.col("orders_total") == star["_rows"])).alias("matches"),
     )
 
 

@@ -180,5 +180,5 @@ def daily_intake(spark: SparkSession, target: str) -> DataFrame:
 def closed_days(spark: SparkSession, target: str) -> DataFrame:
     """Days of :func:`daily_intake` that are closed: a file of a later day has arrived."""
     intake = daily_intake(spark, target)
-    latest = intake.agg(F.max("received_date").alias("_latest"))
-    return intake.crossJoin(F.broadcast(latest)).where(F.col("received_date") < F.col("_latest")).drop("_latest")
+    latest = intake.agg(F.max("received_date")).scalar()
+    return intake.where(F.col("received_date") < latest)
