@@ -75,6 +75,11 @@ def report_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_sales_reconciliation(shared, reports.build_reports(shared))
 
 
+def store_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, quantity and sale rows per store and month, with each month's total."""
+    return reports.store_revenue_by_month(_sales(spark, folder))
+
+
 def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate percentiles 1..99 of revenue per product."""
     return reports.approx_revenue_quantiles(_sales(spark, folder))
@@ -239,6 +244,12 @@ def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, target, "dim_date")
 
 
+def dimension_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """New dimension members per feed file: which deliveries bring new customers, products, stores."""
+    staged, _ = _staged(spark, folder)
+    return star.dimension_growth(feed.prepare(staged))
+
+
 def build_fact_sale(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact built from staging and the seven dimensions."""
     staged, target = _staged(spark, folder)

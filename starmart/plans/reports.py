@@ -191,6 +191,35 @@ def time_sales_report(sales: DataFrame) -> DataFrame:
     ], [F.col("year_month").asc_nulls_first()])
 
 
+def store_revenue_by_month(sales: DataFrame) -> DataFrame:
+    """Revenue, quantity and sale rows per store and calendar month, with the month's total.
+
+    This is the grain the store and time reports both roll up from: a store's
+    months add up to its store-report revenue, and a month's stores add up to
+    the month's trend revenue.  The store-month groups aggregate partially
+    before the shuffle, so a store holding a third of all sales costs one row
+    per task; the month totals have one row per month and join back.
+    """
+    report = materialize(
+        sales.groupBy(
+            "store_id", "store_name", "sale_year", "sale_month",
+            year_month(F.col("sale_date")).alias("year_month"),
+        ).agg(
+            _money(F.sum("sale_total_price")).alias("total_revenue"),
+            F.sum("sale_quantity").alias("total_quantity"),
+            F.count(F.lit(1)).alias("orders_count"),
+        )
+    )
+    report = with_group_totals(report, ["year_month"], {
+        "month_total_revenue": F.sum("total_revenue"),
+    })
+    return _finish(report, [
+        ("store_id", "bigint"), ("store_name", "string"), ("sale_year", "int"), ("sale_month", "int"),
+        ("year_month", "string"), ("total_revenue", "decimal(23,2)"), ("total_quantity", "bigint"),
+        ("orders_count", "bigint"), ("month_total_revenue", "decimal(33,2)"),
+    ], [F.col("year_month").asc_nulls_first(), F.col("store_id").asc()])
+
+
 def store_sales_report(sales: DataFrame, **range_options) -> DataFrame:
     """Sales per store, city and country revenue totals, and a top-5 flag."""
     report = materialize(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_id, month_name
 from starmart.model import (
     DATE_COLUMNS, DIM_CUSTOMER, DIM_PET, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER,
-    FACT_COLUMNS, FACT_KEY_COLUMNS, Dimension,
+    FACT_COLUMNS, FACT_KEY_COLUMNS, KEYED_DIMENSIONS, Dimension,
 )
 from starmart.operators.dedup import first_by_key
 from starmart.operators.ranking import SortKey, ordered_row_number
@@ -37,6 +37,37 @@ def build_dimension(prepared: DataFrame, dim: Dimension, **range_options) -> Dat
     return number_members(dimension_members(prepared, dim), dim, **range_options)
 
 
+def dimension_growth(prepared: DataFrame) -> DataFrame:
+    """New members per keyed dimension and feed file, with zero rows for files that bring none.
+
+    A member is new in the file of the lowest ``stage_id`` holding its natural
+    key: the row its dimension takes the attributes from, so a dimension's
+    counts add up to its size.  All six dimensions come from one scan: each
+    staged row becomes six (table, key) pairs, and the first file of each pair
+    is a partial ``min_by`` aggregation, so a key held by a third of all rows
+    costs one row per task.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(dim.table).alias("table_name"), F.col(dim.source_key).alias("natural_key"))
+        for dim in KEYED_DIMENSIONS
+    ])).alias("_member")
+    first_files = (
+        prepared.select("stage_id", "source_file", pairs)
+        .select("stage_id", "source_file", "_member.table_name", "_member.natural_key")
+        .where(F.col("natural_key").isNotNull())
+        .groupBy("table_name", "natural_key")
+        .agg(F.min_by("source_file", "stage_id").alias("source_file"))
+    )
+    counts = first_files.groupBy("table_name", "source_file").agg(F.count(F.lit(1)).alias("new_members"))
+    tables = F.explode(F.array(*[F.lit(dim.table) for dim in KEYED_DIMENSIONS])).alias("table_name")
+    files = prepared.select("source_file").distinct().select("source_file", tables)
+    matched = (files["table_name"] == counts["table_name"]) & files["source_file"].eqNullSafe(counts["source_file"])
+    return files.join(counts, matched, "left").select(
+        files["table_name"], files["source_file"],
+        F.coalesce(counts["new_members"], F.lit(0)).cast("bigint").alias("new_members"),
+    )
+
+
 def observed_dates(prepared: DataFrame) -> DataFrame:
     """Distinct non-NULL sale, release and expiry dates, as ``full_date``."""
     dates = F.explode(F.array(*[F.col(c) for c in DATE_COLUMNS.values()]))
