@@ -17,8 +17,11 @@ parallel instead:
 4. Join the numbers back to the rows on the sort key, NULL-safe.
 
 The number of partitions grows with the data (``rows_per_range`` rows each),
-so no task holds more than a range of the table.  The result equals the
-single-partition window exactly.
+so no task holds more than a range of the table; a table too small to fill
+one range per core is still cut into one range per core, down to
+``_MIN_ROWS_PER_RANGE`` rows, so every core sorts and every later scan of the
+written result is parallel.  The result equals the single-partition window
+exactly, whatever the number of ranges.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ _PART = "_range_part"
 _OFFSET = "_range_offset"
 # monotonically_increasing_id keeps the row's position within its partition in the low 33 bits.
 _POSITION_BITS = 33
+# Fewest rows worth a range of their own when ranges are added to use every core.
+_MIN_ROWS_PER_RANGE = 5_000
 
 
 @dataclass(frozen=True)
@@ -67,9 +72,11 @@ def _number_in_order(
     df: DataFrame, keys: list[SortKey], range_keys: int, number_col: str, rows_per_range: int,
 ) -> DataFrame:
     """Add ``number_col``: 1..N over the rows of ``df`` in ``keys`` order (ties in an open order)."""
-    source = materialize(df)
+    source = df
     count = source.count()
-    ranges = max(1, math.ceil(count / max(1, rows_per_range)))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    ranges = max(1, math.ceil(count / max(1, rows_per_range)),
+                 min(cores, math.ceil(count / _MIN_ROWS_PER_RANGE)))
     order = [k.order() for k in keys]
     ranged = materialize(
         source.repartitionByRange(ranges, *[k.order() for k in keys[:range_keys]])
