@@ -52,11 +52,19 @@ def _build(raw: DataFrame, **range_options) -> tuple[str, DataFrame, dict[str, D
     return build, staged, tables
 
 
-def _publish(spark: SparkSession, build: str, warehouse: str, names: Sequence[str]) -> None:
-    """Replace the published tables by the checked tables of ``build``, in order."""
+def _publish(
+    spark: SparkSession, build: str, warehouse: str, names: Sequence[str],
+    built: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Replace the published tables by the checked tables of ``build``, in order.
+
+    ``built`` gives tables already read from ``build`` under another shape
+    (a projection of a written table), published instead of ``build/<name>``.
+    """
     target = FolderTarget(warehouse)
     for name in names:
-        target.replace(read_table(spark, build, name), name)
+        source = built[name] if built and name in built else read_table(spark, build, name)
+        target.replace(source, name)
 
 
 def _sizes(spark: SparkSession, warehouse: str, names: Sequence[str]) -> DataFrame:
@@ -64,9 +72,15 @@ def _sizes(spark: SparkSession, warehouse: str, names: Sequence[str]) -> DataFra
 
 
 def _load_feed(spark: SparkSession, paths, check_files: bool) -> tuple[DataFrame, int]:
+    """Check the delivered files, then land them once as Parquet and count the records.
+
+    Staging, profiling and reconciliation each read the feed again; landing it
+    parses the CSV text once, and every later pass reads only the columns it
+    needs.  The count comes from the Parquet footers.
+    """
     if check_files:
         check_feed_files(spark, paths)
-    raw = read_feed_csv(spark, paths)
+    raw = materialize(read_feed_csv(spark, paths))
     return raw, raw.count()
 
 
@@ -136,8 +150,7 @@ def star_load_quarantine(
     build = scratch_path(spark, "build")
     write_table(feed.stage(raw, keep_raw_id=True, **range_options), build, "_staging_ids")
     with_ids = read_table(spark, build, "_staging_ids")
-    write_table(with_ids.drop("raw_id"), build, "staging")
-    staged = read_table(spark, build, "staging")
+    staged = with_ids.drop("raw_id")
     tables = loads.build_star_tables(staged, build, **range_options)
     tables["staging"] = staged
     lost = star.missing_facts(feed.prepare(with_ids), tables["fact_sale"]).select("stage_id", "reason")
@@ -156,7 +169,7 @@ def star_load_quarantine(
     failed = loads.failed_checks(checks)
     if failed:
         raise LoadFailed(failed)
-    _publish(spark, build, warehouse, QUARANTINE_TABLES)
+    _publish(spark, build, warehouse, QUARANTINE_TABLES, {"staging": staged})
     return _sizes(spark, warehouse, QUARANTINE_TABLES)
 
 
