@@ -159,8 +159,14 @@ def _with_following(docs: DataFrame) -> DataFrame:
     ids = docs.select("id")
     count = ids.count()
     ranges = -(-count // max(_RANGE_ROWS, count // _MOST_RANGES)) or 1
-    firsts = np.array(sorted(row[0] for row in ids.repartitionByRange(ranges, "id").groupBy(F.spark_partition_id())
-                             .agg(F.min("id")).collect()), np.int64)
+
+    def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [batch.column(0).to_numpy().min() for batch in batches if batch.num_rows]
+        if found:
+            yield pa.RecordBatch.from_pydict({"id": [min(found)]})
+
+    firsts = np.array(sorted(row[0] for row in ids.repartitionByRange(ranges, "id").mapInArrow(lowest, "id long")
+                             .collect()), np.int64)
 
     def places(column: pa.Array) -> pa.Array:
         values = column.to_numpy(zero_copy_only=False)
