@@ -13,7 +13,7 @@
 Within a band key, all members are compared with one of them first.  Most end up
 in its component, and no pair inside a component can change the result.
 Only members outside it are then compared with that component, in blocks of bounded
-size, and with each other.  Those that cannot have a link at all are spared: the
+size, and in the same way with each other.  Those that cannot have a link at all are spared: the
 shingles that no other document in question has are counted, and two sets
 cannot have more in common than the rest.
 """
@@ -37,6 +37,8 @@ HASHES, ROWS = 128, 4
 BANDS = HASHES // ROWS
 #: Standard deviations of the low-bit estimate by which a pair may fall short and still be compared.
 SLACK = 6
+#: Ids that may be broadcast, about 64 MB as a hash table.
+BROADCAST_IDS = 2_000_000
 _BATCH = 1 << 20
 _BLOCK = 512
 _PLANES = [f"plane{i}" for i in range(HASHES // 32)]
@@ -106,6 +108,15 @@ def _estimate(a: str, b: str) -> Column:
     return (1 - differ / HASHES - 0.25) / 0.75
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The id and text of the documents with the given ids, written out.
+
+    The ids are broadcast if they are few enough, which spares a shuffle of all texts; otherwise both sides are shuffled.
+    """
+    ids = materialize(ids.toDF("id").distinct())
+    return materialize(docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi"))
+
+
 def _own_shingles(texts: DataFrame, width: int) -> DataFrame:
     """How many shingles of each text are in no other of the texts (documents without any are left out)."""
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,8 +144,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int
              .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
              .where(_estimate("bits_a", "bits_b") >= least).select("a", "b"))
     close = materialize(close)
-    needed = close.select("a").union(close.select("b")).distinct()
-    texts = materialize(docs.join(needed, docs["id"] == needed["a"], "left_semi"))
+    texts = _texts_of(docs, close.select("a").union(close.select("b")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,25 +180,22 @@ def _links_left(postings: DataFrame, links: DataFrame, classes: DataFrame, docs:
     outside = materialize(placed.where("own != main"))
     mains = outside.select(F.col("main").alias("component")).distinct()
     inside = found.join(mains, "component", "left_semi").select("component", F.col("node").alias("id"))
-    texts = materialize(docs.join(outside.select("id").union(inside.select("id")).distinct(), "id", "left_semi"))
+    texts = _texts_of(docs, outside.select("id").union(inside.select("id")))
     room = (texts.join(classes.select("id", "n_shingles"), "id")
             .join(materialize(_own_shingles(texts, width)), "id", "left")
             .where((F.col("n_shingles") - F.coalesce("own", F.lit(0))) * 100 >= F.col("n_shingles") * percent))
     able = materialize(room.select("id", "text"))
-    outside = outside.join(able.select("id"), "id", "left_semi")
-    other = outside.select("key", F.col("id").alias("b"), F.col("own").alias("b_own"))
-    pairs = (outside.withColumnRenamed("id", "a").join(other, "key").where("a < b and own != b_own")
-             .select("a", "b").distinct())
-    return _confirmed(pairs, classes, docs, width, percent).union(_links_into(
-        outside.select(F.col("main").alias("component"), "id").distinct().join(able, "id"), inside.join(able, "id"),
-        width, percent))
+    outside = materialize(outside.select(F.col("main").alias("component"), "id", "own").distinct().join(able, "id"))
+    inside = inside.select("component", "id", F.col("component").alias("own")).join(able, "id")
+    return _links_into(outside, inside.unionByName(outside), width, percent)
 
 
 def _links_into(outside: DataFrame, inside: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each document of ``outside`` a link to a member of the component named beside it, if there is one.
+    """Links from documents of ``outside`` to those of ``inside`` with the same ``component`` beside them.
 
     Both sides are dealt into blocks of about ``_BLOCK`` documents, and one task
-    compares one block with one other, so no pairs are written out.
+    compares one block with one other.  Of the links of a document into a block,
+    one for each component (``own``) it leads to is returned, so no pairs are written out.
     """
     blocks = [side.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).alias(name))
               for side, name in ((outside, "n_out"), (inside, "n_in"))]
@@ -199,17 +206,17 @@ def _links_into(outside: DataFrame, inside: DataFrame, width: int, percent: int)
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))))
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
+        if left.empty or right.empty or len(right) < 2 and left["id"].isin(right["id"]).all():
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         sets = shingle_sets(_as_bytes(right["text"].tolist()), width)
         sizes, flat = np.array([len(one) for one in sets]), np.concatenate(sets)
         starts, links = np.cumsum([0, *sizes])[:-1], []
-        for doc, one in zip(left["id"], shingle_sets(_as_bytes(left["text"].tolist()), width), strict=True):
+        ids, owners = right["id"].to_numpy(), right["own"].to_numpy()
+        for doc, own, one in zip(left["id"], left["own"], shingle_sets(_as_bytes(left["text"].tolist()), width), strict=True):
             place = np.minimum(np.searchsorted(one, flat), len(one) - 1)
             common = np.add.reduceat((one[place] == flat).astype(np.int64), starts)
-            linked = np.flatnonzero(100 * common >= percent * (len(one) + sizes - common))
-            if len(linked):
-                links.append((doc, right["id"].iloc[linked[0]]))
+            linked = np.flatnonzero((100 * common >= percent * (len(one) + sizes - common)) & (owners != own))
+            links += [(doc, ids[i]) for i in linked[np.unique(owners[linked], return_index=True)[1]]]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     keys = ["component", "n_out", "n_in"]
