@@ -14,7 +14,8 @@ from starmart.model import (
     DIM_CUSTOMER, DIM_PET, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER, STAR_TABLES, Dimension,
 )
 from starmart.operators import audits
-from starmart.plans import feed, loads, profiling, reports, star
+from starmart.plans import etl, feed, loads, profiling, reports, star
+from starmart.plans.publish import FolderTarget
 from starmart.session import materialize, scratch_path
 from starmart.sources.tables import read_star, read_table, write_table
 
@@ -23,6 +24,13 @@ def _sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_enriched(read_star(spark, folder, STAR_TABLES))
 
 
+def _delivered(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """Publish a report as a table of its own and return what the table holds, in the report's order."""
+    target = FolderTarget(scratch_path(spark, "reports"))
+    target.replace(report, name)
+    return reports.in_order(target.read(spark, name), name)
+
+
 def sales_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The flattened star: one row per sale with the 30 report columns."""
     return _sales(spark, folder)
@@ -30,32 +38,32 @@ def sales_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per product with category totals and a top-10 flag."""
-    return reports.product_sales_report(_sales(spark, folder))
+    return _delivered(spark, reports.product_sales_report(_sales(spark, folder)), "product_sales_report")
 
 
 def customer_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Spending per customer with country totals and a top-10 flag."""
-    return reports.customer_sales_report(_sales(spark, folder))
+    return _delivered(spark, reports.customer_sales_report(_sales(spark, folder)), "customer_sales_report")
 
 
 def time_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales trend with change against the previous month with sales."""
-    return reports.time_sales_report(_sales(spark, folder))
+    return _delivered(spark, reports.time_sales_report(_sales(spark, folder)), "time_sales_report")
 
 
 def store_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per store with city and country totals and a top-5 flag."""
-    return reports.store_sales_report(_sales(spark, folder))
+    return _delivered(spark, reports.store_sales_report(_sales(spark, folder)), "store_sales_report")
 
 
 def supplier_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and price range per supplier with country totals and a top-5 flag."""
-    return reports.supplier_sales_report(_sales(spark, folder))
+    return _delivered(spark, reports.supplier_sales_report(_sales(spark, folder)), "supplier_sales_report")
 
 
 def product_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Best and worst rated products with sales and rating correlations."""
-    return reports.product_quality_report(_sales(spark, folder))
+    return _delivered(spark, reports.product_quality_report(_sales(spark, folder)), "product_quality_report")
 
 
 def rating_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,9 +72,9 @@ def rating_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_set(spark: SparkSession, folder: str) -> DataFrame:
-    """Sizes of the six reports, all computed from one flattened star."""
-    _, sizes = reports.report_set(read_star(spark, folder, STAR_TABLES))
-    return sizes
+    """Publish the six reports, all computed from one flattened star, and return the sizes of the tables."""
+    target = FolderTarget(scratch_path(spark, "reports"))
+    return etl.publish_reports(read_star(spark, folder, STAR_TABLES), target).select("report_name", "row_count")
 
 
 def report_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +95,7 @@ def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def sale_amount_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact row with its global dense rank by amount and a top-100 flag."""
-    return reports.sale_amount_dense_rank(read_table(spark, folder, "fact_sale"))
+    return reports.sale_amount_dense_rank(read_star(spark, folder, ["fact_sale"])["fact_sale"])
 
 
 # ---------------------------------------------------------------- warehouse audits
@@ -190,7 +198,7 @@ def stage_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_quality_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Feed values that keep rows out of a clean load, written beside staging."""
-    target = scratch_path(spark, "warehouse")
+    _, target = _staged(spark, folder)
     write_table(profiling.feed_quality_violations(_feed(spark, folder)), target, "violations")
     return read_table(spark, target, "violations")
 

@@ -1,28 +1,32 @@
 """End-to-end jobs: feed files to a checked star, star to published reports, incremental loads.
 
-Every load builds its tables in a new folder under the session's shared
-checkpoint folder, reads staging back as the single input of the dimensions
-and fact, runs the checks on the written tables, and replaces the published
-warehouse only when they pass.  A failed check, or a stop before publishing,
-leaves the previous warehouse as it was; the run can simply be repeated.
+Every load builds its tables in a new version folder inside the warehouse, reads
+staging back as the single input of the dimensions and fact, runs the checks on
+the written tables, and makes them current in one step only when they pass.  A
+failed check, or a stop at any point, leaves the previous warehouse as it was; the
+run can simply be repeated.  Earlier versions stay until somebody removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.paths import delivered_name
 from starmart.model import (
     DIM_CUSTOMER, KEYED_DIMENSIONS, REPORT_NAMES, STAR_TABLES, WAREHOUSE_TABLES, Dimension,
 )
 from starmart.operators import audits
 from starmart.plans import feed, loads, profiling, reports, star
-from starmart.plans.publish import FolderTarget, Target, publish_tables, published_summary
+from starmart.plans.publish import Target, publish_tables, published_summary
 from starmart.session import materialize, scratch_path
 from starmart.sources.csv import csv_shape, read_feed_csv, shape_failures
-from starmart.sources.tables import read_table, table_exists, write_table
+from starmart.sources.tables import (
+    current_path, path_exists, publish_version, read_star, read_table, table_exists, write_table,
+)
 
 
 class LoadFailed(RuntimeError):
@@ -42,51 +46,47 @@ def check_feed_files(spark: SparkSession, paths) -> None:
         raise LoadFailed(["csv_shape_check"])
 
 
-def _build(raw: DataFrame, **range_options) -> tuple[str, DataFrame, dict[str, DataFrame]]:
-    """Stage ``raw`` and build the star in a new folder; return it, staging and the tables."""
-    spark = raw.sparkSession
-    build = scratch_path(spark, "build")
+def _version_folder(warehouse: str) -> str:
+    return f"{warehouse.rstrip('/')}/version-{uuid.uuid4().hex}"
+
+
+def _build(raw: DataFrame, warehouse: str, **range_options) -> tuple[str, DataFrame, dict[str, DataFrame]]:
+    """Stage ``raw`` and build the star in a new version folder; return it, staging and the tables."""
+    build = _version_folder(warehouse)
     staged = loads.stage_to(raw, build, **range_options)
     tables = loads.build_star_tables(staged, build, **range_options)
     tables["staging"] = staged
     return build, staged, tables
 
 
-def _publish(
-    spark: SparkSession, build: str, warehouse: str, names: Sequence[str],
-    built: Mapping[str, DataFrame] | None = None,
-) -> None:
-    """Replace the published tables by the checked tables of ``build``, in order.
-
-    ``built`` gives tables already read from ``build`` under another shape
-    (a projection of a written table), published instead of ``build/<name>``.
-    """
-    target = FolderTarget(warehouse)
-    for name in names:
-        source = built[name] if built and name in built else read_table(spark, build, name)
-        target.replace(source, name)
-
-
 def _sizes(spark: SparkSession, warehouse: str, names: Sequence[str]) -> DataFrame:
-    return loads.table_sizes({n: read_table(spark, warehouse, n) for n in names}, names)
+    return loads.table_sizes(read_star(spark, warehouse, names), names)
 
 
-def _load_feed(spark: SparkSession, paths, check_files: bool) -> tuple[DataFrame, int]:
+def _load_feed(
+    spark: SparkSession, paths, check_files: bool, declared: DataFrame | None = None,
+) -> tuple[DataFrame, int]:
     """Check the delivered files, then land them once as Parquet and count the records.
 
     Staging, profiling and reconciliation each read the feed again; landing it
     parses the CSV text once, and every later pass reads only the columns it
-    needs.  The count comes from the Parquet footers.
+    needs.  The count comes from the Parquet footers.  With ``declared``
+    (``file_name``, ``declared_rows``) the load stops here unless every file and
+    the whole feed have the declared number of rows.
     """
     if check_files:
         check_feed_files(spark, paths)
     raw = materialize(read_feed_csv(spark, paths))
+    if declared is not None:
+        delivered = raw.select(delivered_name(F.col("source_file")).alias("source_file"))
+        if profiling.row_count_check(delivered, declared).where("not matches").limit(1).count() > 0:
+            raise LoadFailed(["row_count_check"])
     return raw, raw.count()
 
 
 def star_load(
     spark: SparkSession, paths, warehouse: str, *, expected_rows: int | None = None,
-    check_files: bool = True, **range_options,
+    declared: DataFrame | None = None, check_files: bool = True, **range_options,
 ) -> DataFrame:
     """Load the feed files into a checked star and publish its nine tables in ``warehouse``.
 
@@ -95,19 +95,19 @@ def star_load(
     otherwise :class:`LoadFailed` names the failed checks and the published
     tables stay as they were.  Returns one row per table with its row count.
     """
-    raw, records = _load_feed(spark, paths, check_files)
-    build, staged, tables = _build(raw, **range_options)
+    raw, records = _load_feed(spark, paths, check_files, declared)
+    build, staged, tables = _build(raw, warehouse, **range_options)
     checks = loads.star_checks(staged, tables, records if expected_rows is None else expected_rows)
     failed = loads.failed_checks(checks)
     if failed:
         raise LoadFailed(failed)
-    _publish(spark, build, warehouse, WAREHOUSE_TABLES)
+    publish_version(spark, warehouse, build, WAREHOUSE_TABLES)
     return _sizes(spark, warehouse, WAREHOUSE_TABLES)
 
 
 def full_refresh(
     spark: SparkSession, paths, warehouse: str, *, expected_rows: int | None = None,
-    check_files: bool = True, **range_options,
+    declared: DataFrame | None = None, check_files: bool = True, **range_options,
 ) -> DataFrame:
     """Rebuild the whole warehouse beside the published one; replace all nine tables only if it passes.
 
@@ -115,16 +115,17 @@ def full_refresh(
     existed) and whether it was replaced: true for all tables or for none.
     Two runs over the same files give identical tables, ids included.
     """
-    raw, records = _load_feed(spark, paths, check_files)
-    build, staged, tables = _build(raw, **range_options)
+    raw, records = _load_feed(spark, paths, check_files, declared)
+    build, staged, tables = _build(raw, warehouse, **range_options)
     checks = loads.star_checks(staged, tables, records if expected_rows is None else expected_rows)
     replaced = not loads.failed_checks(checks)
     if replaced:
-        _publish(spark, build, warehouse, WAREHOUSE_TABLES)
+        publish_version(spark, warehouse, build, WAREHOUSE_TABLES)
+    existing = [name for name in WAREHOUSE_TABLES if path_exists(spark, current_path(spark, warehouse, name))]
     parts = []
     for name in WAREHOUSE_TABLES:
-        if table_exists(spark, warehouse, name):
-            count = read_table(spark, warehouse, name).agg(F.count(F.lit(1)).alias("row_count"))
+        if name in existing:
+            count = read_star(spark, warehouse, [name])[name].agg(F.count(F.lit(1)).alias("row_count"))
         else:
             count = spark.range(1).select(F.lit(0).alias("row_count"))
         parts.append(count.select(F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"),
@@ -136,7 +137,8 @@ def full_refresh(
 
 
 def star_load_quarantine(
-    spark: SparkSession, paths, warehouse: str, *, check_files: bool = True, **range_options,
+    spark: SparkSession, paths, warehouse: str, *, declared: DataFrame | None = None, check_files: bool = True,
+    **range_options,
 ) -> DataFrame:
     """Load the star, setting rows that cannot reach the fact aside instead of failing.
 
@@ -146,8 +148,8 @@ def star_load_quarantine(
     rows equal fact rows plus quarantined rows and the unique-key and
     foreign-key audits pass; then all eleven tables are published.
     """
-    raw, _ = _load_feed(spark, paths, check_files)
-    build = scratch_path(spark, "build")
+    raw, _ = _load_feed(spark, paths, check_files, declared)
+    build = _version_folder(warehouse)
     write_table(feed.stage(raw, keep_raw_id=True, **range_options), build, "_staging_ids")
     with_ids = read_table(spark, build, "_staging_ids")
     staged = with_ids.drop("raw_id")
@@ -169,17 +171,24 @@ def star_load_quarantine(
     failed = loads.failed_checks(checks)
     if failed:
         raise LoadFailed(failed)
-    _publish(spark, build, warehouse, QUARANTINE_TABLES, {"staging": staged})
+    write_table(staged, build, "staging")
+    publish_version(spark, warehouse, build, QUARANTINE_TABLES)
     return _sizes(spark, warehouse, QUARANTINE_TABLES)
 
 
-def publish_reports(star_tables: Mapping[str, DataFrame], target: Target) -> DataFrame:
+def publish_reports(
+    star_tables: Mapping[str, DataFrame], target: Target, *, declared_references: bool = False,
+) -> DataFrame:
     """Compute the six reports from one flattened star and replace each in ``target``.
 
+    With ``declared_references`` nothing is published while a pet's owner or a
+    product's supplier is missing from its dimension.
     Returns, per report read back from the target, its row count and the sum
     of its revenue column.
     """
-    built, _ = reports.report_set(star_tables)
+    if declared_references and audits.undeclared_reference_audit(star_tables).limit(1).count() > 0:
+        raise LoadFailed(["undeclared_reference_audit"])
+    built = reports.report_set(star_tables)
     publish_tables(built, target)
     measures = {name: reports.REPORT_MEASURES[name][0] for name in REPORT_NAMES}
     return published_summary(star_tables["fact_sale"].sparkSession, target, measures)
@@ -201,7 +210,7 @@ def sales_reports_end_to_end(
         star_load_quarantine(spark, paths, warehouse, **range_options)
     else:
         raise ValueError("on_bad_rows must be 'fail' or 'quarantine'")
-    star_tables = {name: read_table(spark, warehouse, name) for name in STAR_TABLES}
+    star_tables = read_star(spark, warehouse, STAR_TABLES)
     summary = publish_reports(star_tables, target)
     return summary.select("report_name", "row_count")
 
@@ -235,112 +244,97 @@ def upsert_dimension(existing: DataFrame, staged: DataFrame, dim: Dimension = DI
 def upsert_dimension_table(
     spark: SparkSession, warehouse: str, staged: DataFrame, dim: Dimension = DIM_CUSTOMER, **range_options,
 ) -> DataFrame:
-    """Merge the staged feed's new members into table ``dim`` of ``warehouse``, in place.
-
-    The merged rows are checkpointed before the table is overwritten, so the
-    write never reads the files it replaces.
-    """
-    merged = materialize(upsert_dimension(read_table(spark, warehouse, dim.table), staged, dim, **range_options))
-    write_table(merged, warehouse, dim.table)
-    return read_table(spark, warehouse, dim.table)
+    """Merge the staged feed's new members into table ``dim`` of ``warehouse``, as its next version."""
+    existing, version = read_star(spark, warehouse, [dim.table])[dim.table], _version_folder(warehouse)
+    write_table(upsert_dimension(existing, staged, dim, **range_options), version, dim.table)
+    publish_version(spark, warehouse, version, [dim.table])
+    return read_table(spark, version, dim.table)
 
 
 LOADED_FILES = "loaded_files"
 
 
-def _load_id(files: DataFrame) -> str:
-    """A name for a set of file names that does not depend on their order."""
-    row = files.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.pmod(F.xxhash64("source_file"), F.lit(2147483647))).alias("h1"),
-        F.sum(F.pmod(F.hash("source_file"), F.lit(2147483647))).alias("h2"),
-    ).first()
-    return f"{row['n']}-{row['h1']}-{row['h2']}"
-
-
 def _lookup(table: DataFrame, dim: Dimension) -> DataFrame:
     """One id per natural key of a dimension that may hold repeated rows (the smallest id)."""
     return table.where(F.col(dim.natural_key).isNotNull()).groupBy(dim.natural_key) \
         .agg(F.min(dim.id_column).alias(dim.id_column))
 
 
+INCREMENT_TABLES = tuple(name for name in WAREHOUSE_TABLES if name != "staging")
+
+
 def incremental_star_load(
     spark: SparkSession, raw: DataFrame, warehouse: str, **range_options,
 ) -> DataFrame:
     """Extend the warehouse with the feed rows of files not loaded before.
 
-    New dimension members get ids after each table's largest id; known
-    members keep theirs.  Fact rows get ``sale_id`` and ``source_stage_id``
-    equal to the table's largest value before the load plus ``stage_id``.
-    Table ``loaded_files`` records each file, first as pending with those
-    largest values and then as done, so a rerun after success adds nothing and
-    a rerun after a stop adds exactly what is missing: dimensions compare by
-    natural key, and fact rows by id within the load's id range.
+    Table ``loaded_files`` records the files of each load as pending, with the
+    largest fact ids before it, and then as done.  A load that was stopped is
+    finished first, with its own files and ids, before new files are loaded as a
+    load of their own; so no sale is lost or loaded twice.  ``raw`` must still hold
+    the files of a stopped load, or :class:`LoadFailed` is raised.
     Returns ``table_name``, ``rows_before`` and ``rows_added`` per table.
     """
-    names = ("dim_customer", "dim_seller", "dim_store", "dim_supplier", "dim_pet", "dim_product",
-             "dim_date", "fact_sale")
-    before = {n: read_table(spark, warehouse, n).count() for n in names}
+    before = {name: table.count() for name, table in read_star(spark, warehouse, INCREMENT_TABLES).items()}
+    new = raw
     if table_exists(spark, warehouse, LOADED_FILES):
-        ledger = materialize(read_table(spark, warehouse, LOADED_FILES))
-    else:
-        ledger = None
-    incoming = raw
-    if ledger is not None:
-        done = ledger.where(F.col("status") == "done").select(F.col("file_name").alias("source_file"))
-        incoming = raw.join(done, "source_file", "left_anti")
-    incoming = materialize(incoming)
-    files = incoming.select("source_file").distinct()
-    if files.limit(1).count() > 0:
-        load_id = _load_id(files)
-        pending = None if ledger is None else ledger.where(
-            (F.col("status") == "pending") & (F.col("load_id") == load_id)).limit(1).collect()
-        if pending:
-            sale_base, stage_base = pending[0]["sale_id_base"], pending[0]["stage_id_base"]
-        else:
-            fact = read_table(spark, warehouse, "fact_sale")
-            sale_base, stage_base = _max_id(fact, "sale_id"), _max_id(fact, "source_stage_id")
-            _record_files(files, warehouse, load_id, sale_base, stage_base, "pending")
-        build = scratch_path(spark, "increment")
-        staged = loads.stage_to(incoming, build, **range_options)
-        prepared = feed.prepare(staged)
-        for dim in KEYED_DIMENSIONS:
-            existing = read_table(spark, warehouse, dim.table)
-            write_table(new_members(existing, prepared, dim, **range_options), build, dim.table)
-            write_table(read_table(spark, build, dim.table), warehouse, dim.table, mode="append")
-        dates = read_table(spark, warehouse, "dim_date")
-        fresh_dates = star.observed_dates(prepared).join(
-            dates.select("full_date"), "full_date", "left_anti")
-        write_table(star.calendar(fresh_dates), build, "dim_date")
-        write_table(read_table(spark, build, "dim_date"), warehouse, "dim_date", mode="append")
-        lookups = {dim.table: _lookup(read_table(spark, warehouse, dim.table), dim) for dim in KEYED_DIMENSIONS}
-        # Every sale date of the increment is now in dim_date, so the date key needs no lookup.
-        fact_rows = star.build_fact(prepared, lookups)
-        fact_rows = fact_rows.withColumns({
-            "sale_id": F.col("sale_id") + F.lit(sale_base),
-            "source_stage_id": F.col("source_stage_id") + F.lit(stage_base),
-        })
-        present = read_table(spark, warehouse, "fact_sale").where(F.col("sale_id") > F.lit(sale_base)) \
-            .select("sale_id")
-        write_table(fact_rows.join(present, "sale_id", "left_anti").select(*fact_rows.columns), build, "fact_sale")
-        write_table(read_table(spark, build, "fact_sale"), warehouse, "fact_sale", mode="append")
-        _record_files(files, warehouse, load_id, sale_base, stage_base, "done")
-    parts = []
-    for n in names:
-        after = read_table(spark, warehouse, n).agg(F.count(F.lit(1)).alias("a"))
-        parts.append(after.select(
-            F.lit(n).alias("table_name"), F.lit(before[n]).cast("bigint").alias("rows_before"),
-            (F.col("a") - F.lit(before[n])).cast("bigint").alias("rows_added"),
-        ))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
-
+        ledger = materialize(read_table(spark, warehouse, LOADED_FILES).withColumnRenamed("file_name", "source_file"))
+        stopped = ledger.join(ledger.where("status = 'done'").select("load_id"), "load_id", "left_anti")
+        for load in stopped.groupBy("load_id", "sale_id_base", "stage_id_base").count().orderBy("sale_id_base").collect():
+            files = stopped.where(F.col("load_id") == load["load_id"]).select("source_file")
+            rows = materialize(raw.join(files, "source_file", "left_semi"))
+            if rows.select("source_file").distinct().count() < load["count"]:
+                raise LoadFailed(["files of a stopped load are missing"])
+            _append_increment(spark, rows, warehouse, load["load_id"], load["sale_id_base"], load["stage_id_base"],
+                              **range_options)
+        new = raw.join(ledger.select("source_file"), "source_file", "left_anti")
+    new = materialize(new)
+    if not new.isEmpty():
+        fact = read_star(spark, warehouse, ["fact_sale"])["fact_sale"]
+        load_id, bases = uuid.uuid4().hex, (_max_id(fact, "sale_id"), _max_id(fact, "source_stage_id"))
+        _record_files(new, warehouse, load_id, *bases, "pending")
+        _append_increment(spark, new, warehouse, load_id, *bases, **range_options)
+    sizes = _sizes(spark, warehouse, INCREMENT_TABLES)
+    known = F.create_map(*[F.lit(part) for pair in before.items() for part in pair])[F.col("table_name")].cast("bigint")
+    return sizes.select("table_name", known.alias("rows_before"), (F.col("row_count") - known).alias("rows_added"))
+
+
+def _append_increment(
+    spark: SparkSession, raw: DataFrame, warehouse: str, load_id: str, sale_base: int, stage_base: int, **range_options,
+) -> None:
+    """Append what the warehouse lacks of one load, then record the load as done.
 
-def _record_files(files: DataFrame, warehouse: str, load_id: str, sale_base: int, stage_base: int,
+    New dimension members get ids after each table's largest id; known members
+    keep theirs.  Fact rows get ``sale_id`` and ``source_stage_id`` equal to the
+    given largest values plus ``stage_id``, the same on every attempt.
+    """
+    build = scratch_path(spark, "increment")
+    prepared = feed.prepare(loads.stage_to(raw, build, **range_options))
+
+    def append(rows: DataFrame, name: str) -> None:
+        write_table(rows, build, name)
+        read_table(spark, build, name).write.mode("append").parquet(current_path(spark, warehouse, name))
+
+    existing = read_star(spark, warehouse, INCREMENT_TABLES)
+    for dim in KEYED_DIMENSIONS:
+        append(new_members(existing[dim.table], prepared, dim, **range_options), dim.table)
+    fresh_dates = star.observed_dates(prepared).join(existing["dim_date"].select("full_date"), "full_date", "left_anti")
+    append(star.calendar(fresh_dates), "dim_date")
+    grown = read_star(spark, warehouse, INCREMENT_TABLES)
+    # Every sale date of the increment is now in dim_date, so the date key needs no lookup.
+    fact_rows = star.build_fact(prepared, {dim.table: _lookup(grown[dim.table], dim) for dim in KEYED_DIMENSIONS})
+    fact_rows = fact_rows.withColumns({
+        "sale_id": F.col("sale_id") + F.lit(sale_base),
+        "source_stage_id": F.col("source_stage_id") + F.lit(stage_base),
+    })
+    present = grown["fact_sale"].where(F.col("sale_id") > F.lit(sale_base)).select("sale_id")
+    append(fact_rows.join(present, "sale_id", "left_anti").select(*fact_rows.columns), "fact_sale")
+    _record_files(raw, warehouse, load_id, sale_base, stage_base, "done")
+
+
+def _record_files(raw: DataFrame, warehouse: str, load_id: str, sale_base: int, stage_base: int,
                   status: str) -> None:
-    write_table(files.select(
+    write_table(raw.select("source_file").distinct().select(
         F.col("source_file").alias("file_name"), F.lit(load_id).alias("load_id"),
         F.lit(sale_base).cast("bigint").alias("sale_id_base"),
         F.lit(stage_base).cast("bigint").alias("stage_id_base"), F.lit(status).alias("status"),

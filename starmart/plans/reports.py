@@ -97,8 +97,26 @@ def with_group_totals(
     return df.join(grouped, condition, "left").drop(*aliases.values())
 
 
-def _finish(df: DataFrame, columns: Sequence[tuple[str, str]], order: Sequence[Column]) -> DataFrame:
-    return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in columns]).orderBy(*order)
+# Sort columns of each report, and whether they ascend (NULL first) or descend (NULL last).
+REPORT_ORDER: dict[str, dict[str, bool]] = {
+    "product_sales_report": {"sales_rank": True, "product_name": True, "product_id": True},
+    "customer_sales_report": {"customer_rank": True, "customer_email": True, "customer_id": True},
+    "time_sales_report": {"year_month": True},
+    "store_revenue_by_month": {"year_month": True, "store_id": True},
+    "store_sales_report": {"store_rank": True, "store_name": True, "store_id": True},
+    "supplier_sales_report": {"supplier_rank": True, "supplier_name": True, "supplier_id": True},
+    "product_quality_report": {"product_reviews": False, "product_rating": False, "product_id": True},
+}
+
+
+def in_order(report: DataFrame, name: str) -> DataFrame:
+    """The rows of report ``name`` in the order in which it is read."""
+    order = REPORT_ORDER[name]
+    return report.orderBy(*order, ascending=list(order.values()))
+
+
+def _finish(df: DataFrame, columns: Sequence[tuple[str, str]], report: str) -> DataFrame:
+    return in_order(df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in columns]), report)
 
 
 def _ranked(report: DataFrame, keys: list[SortKey], rank_col: str, **range_options) -> DataFrame:
@@ -129,7 +147,7 @@ def product_sales_report(sales: DataFrame, **range_options) -> DataFrame:
         ("avg_rating", "decimal(4,2)"), ("reviews_count", "int"),
         ("category_total_revenue", "decimal(33,2)"), ("sales_rank", "int"),
         ("is_top_10_product", "boolean"),
-    ], [F.col("sales_rank").asc(), F.col("product_name").asc_nulls_first(), F.col("product_id").asc()])
+    ], "product_sales_report")
 
 
 def customer_sales_report(sales: DataFrame, **range_options) -> DataFrame:
@@ -155,7 +173,7 @@ def customer_sales_report(sales: DataFrame, **range_options) -> DataFrame:
         ("orders_count", "bigint"), ("avg_check", "decimal(13,2)"), ("items_bought", "bigint"),
         ("country_customers_count", "bigint"), ("country_total_revenue", "decimal(33,2)"),
         ("customer_rank", "int"), ("is_top_10_customer", "boolean"),
-    ], [F.col("customer_rank").asc(), F.col("customer_email").asc_nulls_first(), F.col("customer_id").asc()])
+    ], "customer_sales_report")
 
 
 def time_sales_report(sales: DataFrame) -> DataFrame:
@@ -188,7 +206,7 @@ def time_sales_report(sales: DataFrame) -> DataFrame:
         ("orders_count", "bigint"), ("avg_order_value", "decimal(13,2)"),
         ("unique_customers", "bigint"), ("previous_month_revenue", "decimal(23,2)"),
         ("revenue_delta", "decimal(25,2)"), ("revenue_growth_percent", "decimal(31,2)"),
-    ], [F.col("year_month").asc_nulls_first()])
+    ], "time_sales_report")
 
 
 def store_revenue_by_month(sales: DataFrame) -> DataFrame:
@@ -217,7 +235,7 @@ def store_revenue_by_month(sales: DataFrame) -> DataFrame:
         ("store_id", "bigint"), ("store_name", "string"), ("sale_year", "int"), ("sale_month", "int"),
         ("year_month", "string"), ("total_revenue", "decimal(23,2)"), ("total_quantity", "bigint"),
         ("orders_count", "bigint"), ("month_total_revenue", "decimal(33,2)"),
-    ], [F.col("year_month").asc_nulls_first(), F.col("store_id").asc()])
+    ], "store_revenue_by_month")
 
 
 def store_sales_report(sales: DataFrame, **range_options) -> DataFrame:
@@ -244,7 +262,7 @@ def store_sales_report(sales: DataFrame, **range_options) -> DataFrame:
         ("orders_count", "bigint"), ("avg_check", "decimal(13,2)"),
         ("city_total_revenue", "decimal(33,2)"), ("country_total_revenue", "decimal(33,2)"),
         ("store_rank", "int"), ("is_top_5_store", "boolean"),
-    ], [F.col("store_rank").asc(), F.col("store_name").asc_nulls_first(), F.col("store_id").asc()])
+    ], "store_sales_report")
 
 
 def supplier_sales_report(sales: DataFrame, **range_options) -> DataFrame:
@@ -272,7 +290,7 @@ def supplier_sales_report(sales: DataFrame, **range_options) -> DataFrame:
         ("min_product_price", "decimal(10,2)"), ("max_product_price", "decimal(10,2)"),
         ("country_total_revenue", "decimal(33,2)"), ("supplier_rank", "int"),
         ("is_top_5_supplier", "boolean"),
-    ], [F.col("supplier_rank").asc(), F.col("supplier_name").asc_nulls_first(), F.col("supplier_id").asc()])
+    ], "supplier_sales_report")
 
 
 def _correlation(x: str, y: str) -> Column:
@@ -325,8 +343,7 @@ def product_quality_report(sales: DataFrame, **range_options) -> DataFrame:
         ("best_rating_rank", "int"), ("worst_rating_rank", "int"),
         ("is_highest_rated_top_10", "boolean"), ("is_lowest_rated_top_10", "boolean"),
         ("rating_quantity_correlation", "double"), ("rating_revenue_correlation", "double"),
-    ], [F.col("product_reviews").desc_nulls_last(), F.col("product_rating").desc_nulls_last(),
-        F.col("product_id").asc()])
+    ], "product_quality_report")
 
 
 REPORT_BUILDERS = {
@@ -354,25 +371,13 @@ def build_reports(sales: DataFrame) -> dict[str, DataFrame]:
     return {name: REPORT_BUILDERS[name](sales) for name in REPORT_NAMES}
 
 
-def report_set(star: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The six reports from one flattened star, and their sizes.
+def report_set(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six reports by name, in publishing order, from one flattened star.
 
     The star is joined once and the 30-column result is checkpointed, so all
     six reports read the same stored rows instead of repeating the seven joins.
-    Returns the reports by name, in publishing order, and one row per report
-    with ``report_name`` and ``row_count``.
     """
-    sales = materialize(sales_enriched(star))
-    reports = build_reports(sales)
-    sizes = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("report_name"), F.col("row_count").cast("bigint"))
-        for name, df in reports.items()
-    ]
-    result = sizes[0]
-    for part in sizes[1:]:
-        result = result.unionByName(part)
-    return reports, result
+    return build_reports(materialize(sales_enriched(star)))
 
 
 def report_sales_reconciliation(sales: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -53,6 +53,6 @@ def append_jdbc(
 
 # Sales count and revenue per store, computed inside the database.
 STORE_SALES_QUERY = (
-    "SELECT store_id, COUNT(*) AS sale_rows, SUM(sale_total_price) AS revenue "
+    "SELECT store_id, COUNT(*) AS sales, SUM(sale_total_price) AS revenue "
     "FROM fact_sale GROUP BY store_id"
 )

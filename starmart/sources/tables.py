@@ -1,4 +1,9 @@
-"""Parquet table folders: one ``<name>.parquet`` folder or file per table."""
+"""Parquet table folders: one ``<name>.parquet`` folder or file per table.
+
+A warehouse that loads replace as a whole holds its tables in version folders.
+Table ``published`` lists where each table's current version lies; a load adds all
+its rows to that list in one file, so readers see all of its tables or none.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +11,12 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.model import STAR_TABLES
 
+PUBLISHED = "published"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -20,8 +28,32 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_star(spark: SparkSession, folder: str, names: Iterable[str] = STAR_TABLES) -> dict[str, DataFrame]:
-    """Read the warehouse tables from ``folder`` by name."""
-    return {name: read_table(spark, folder, name) for name in names}
+    """Read the current version of warehouse tables from ``folder`` by name."""
+    paths = _published_paths(spark, folder)
+    return {name: spark.read.parquet(paths.get(name, table_path(folder, name))) for name in names}
+
+
+def _published_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    if not table_exists(spark, folder, PUBLISHED):
+        return {}
+    latest = read_table(spark, folder, PUBLISHED).groupBy("name").agg(F.max_by("path", "version").alias("path"))
+    return {row["name"]: f"{folder.rstrip('/')}/{row['path']}" for row in latest.collect()}
+
+
+def current_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the current version of table ``name`` lies."""
+    return _published_paths(spark, folder).get(name, table_path(folder, name))
+
+
+def publish_version(spark: SparkSession, folder: str, version_folder: str, names: Iterable[str]) -> None:
+    """Make the tables ``names`` of ``version_folder``, a folder inside ``folder``, current, all in one step."""
+    version = 1
+    if table_exists(spark, folder, PUBLISHED):
+        version += read_table(spark, folder, PUBLISHED).agg(F.max("version")).first()[0]
+    inside = version_folder.removeprefix(f"{folder.rstrip('/')}/")
+    rows = [(version, name, table_path(inside, name)) for name in names]
+    write_table(spark.createDataFrame(rows, "version long, name string, path string").coalesce(1), folder, PUBLISHED,
+                mode="append")
 
 
 def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite") -> str:
@@ -33,8 +65,13 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite")
 
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether table ``name`` has been written to ``folder``."""
+    return path_exists(spark, table_path(folder, name))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet table."""
     try:
-        spark.read.parquet(table_path(folder, name)).schema
+        spark.read.parquet(path).schema
     except AnalysisException:
         return False
     return True

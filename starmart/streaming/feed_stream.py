@@ -30,7 +30,9 @@ from starmart.sources.csv import FEED_CSV_OPTIONS
 
 BATCH = "batch_id"
 # Stage ids are the batch id in the high bits and the row's number within its batch below.
-BATCH_SHIFT = 32
+BATCH_SHIFT = 40
+# Files are taken however old their date is: this age, in days, reaches back before any file system.
+OLDEST_FILE_DAYS = 1_000_000
 
 
 def feed_file_stream(spark: SparkSession, landing: str, *, files_per_batch: int = 1) -> DataFrame:
@@ -38,7 +40,7 @@ def feed_file_stream(spark: SparkSession, landing: str, *, files_per_batch: int
     raw = (
         spark.readStream.schema(RAW_FEED_SCHEMA).options(**FEED_CSV_OPTIONS)
         .option("maxFilesPerTrigger", str(files_per_batch))
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", f"{OLDEST_FILE_DAYS}d")
         .csv(landing)
     )
     return raw.select(delivered_name(F.col("_metadata.file_name")).alias("source_file"), *FEED_COLUMNS)
@@ -149,7 +151,7 @@ def intake_batch(batch: DataFrame, files: DataFrame) -> DataFrame:
     """
     listed = files.select(F.col("file_name").alias("source_file"), "received_at", "period")
     rows = batch.select("source_file", parse_mdy(blank_to_null(F.col("sale_date"))).alias("sale_dt")) \
-        .join(F.broadcast(listed), "source_file")
+        .join(listed, "source_file")
     late = F.coalesce(year_month(F.col("sale_dt")) < F.col("period"), F.lit(False))
     return rows.groupBy(_utc_date(F.col("received_at")).alias("received_date")).agg(
         F.count_distinct("source_file").alias("files"), F.count(F.lit(1)).alias("rows"),

@@ -10,7 +10,8 @@ import pytest
 from starmart.model import WAREHOUSE_TABLES
 from starmart.plans import etl, loads
 from starmart.plans.publish import FolderTarget
-from starmart.sources.tables import read_table
+from starmart.sources import tables
+from starmart.sources.tables import read_star
 
 from feed_rows import csv_text, feed_frame, feed_row
 
@@ -35,8 +36,12 @@ def _files(folder, batches):
     return folder
 
 
+def _table(spark, warehouse, name):
+    return read_star(spark, warehouse, [name])[name]
+
+
 def _tables(spark, warehouse):
-    return {n: sorted(tuple(r) for r in read_table(spark, warehouse, n).collect()) for n in WAREHOUSE_TABLES}
+    return {n: sorted(tuple(r) for r in t.collect()) for n, t in read_star(spark, warehouse, WAREHOUSE_TABLES).items()}
 
 
 def test_star_load_publishes_and_reruns_identically(spark, scratch):
@@ -74,7 +79,7 @@ def test_quarantine_sets_lost_rows_aside(spark, scratch):
     warehouse = f"{scratch}/wh"
     sizes = {r["table_name"]: r["row_count"] for r in etl.star_load_quarantine(spark, feed, warehouse).collect()}
     assert (sizes["staging"], sizes["fact_sale"], sizes["quarantine"]) == (3, 1, 2)
-    reasons = sorted(r["reason"] for r in read_table(spark, warehouse, "quarantine").collect())
+    reasons = sorted(r["reason"] for r in _table(spark, warehouse, "quarantine").collect())
     assert reasons == ["sale_date", "store_email"]
 
 
@@ -94,14 +99,14 @@ def test_end_to_end_publishes_reports_only_after_a_load(spark, scratch):
 def test_incremental_load_appends_once(spark, scratch):
     warehouse = f"{scratch}/wh"
     etl.star_load(spark, _files(f"{scratch}/in", [("a.csv", _clean_rows(0))]), warehouse)
-    before = {n: read_table(spark, warehouse, n).collect() for n in ("dim_customer", "fact_sale")}
+    before = {n: _table(spark, warehouse, n).collect() for n in ("dim_customer", "fact_sale")}
     raw = feed_frame(spark, [("b.csv", r) for r in _clean_rows(2)])
     added = {r["table_name"]: r["rows_added"] for r in etl.incremental_star_load(spark, raw, warehouse).collect()}
     assert added["fact_sale"] == 3 and added["dim_customer"] == 2
-    customers = read_table(spark, warehouse, "dim_customer")
+    customers = _table(spark, warehouse, "dim_customer")
     assert set(before["dim_customer"]) <= set(customers.collect())
     assert sorted(r["customer_id"] for r in customers.collect()) == [1, 2, 3, 4, 5]
-    fact_ids = sorted(r["sale_id"] for r in read_table(spark, warehouse, "fact_sale").collect())
+    fact_ids = sorted(r["sale_id"] for r in _table(spark, warehouse, "fact_sale").collect())
     assert fact_ids == [1, 2, 3, 4, 5, 6]
     again = etl.incremental_star_load(spark, raw, warehouse).collect()
     assert {r["rows_added"] for r in again} == {0}
@@ -118,3 +123,65 @@ def test_customer_upsert_keeps_known_rows(spark, scratch):
     assert [r["email"] for r in sorted(merged, key=lambda r: r["customer_id"])][2:] == ["c1@shop.test", "c2@shop.test"]
     merged_df = spark.createDataFrame(merged, existing.schema)
     assert etl.upsert_dimension(merged_df, staged).count() == 4
+
+
+def test_stopped_incremental_load_is_finished_before_new_files(spark, scratch, monkeypatch):
+    warehouse = f"{scratch}/wh"
+    etl.star_load(spark, _files(f"{scratch}/in", [("a.csv", _clean_rows(0))]), warehouse)
+    first = [("b.csv", row) for row in _clean_rows(3)]
+    record = etl._record_files
+
+    def stop_before_done(*args):
+        if args[-1] == "done":
+            raise KeyboardInterrupt
+        record(*args)
+
+    monkeypatch.setattr(etl, "_record_files", stop_before_done)
+    with pytest.raises(KeyboardInterrupt):
+        etl.incremental_star_load(spark, feed_frame(spark, first), warehouse)
+    monkeypatch.undo()
+    second = [("c.csv", row) for row in _clean_rows(6)[:2]]
+    with pytest.raises(etl.LoadFailed):
+        etl.incremental_star_load(spark, feed_frame(spark, second), warehouse)
+    etl.incremental_star_load(spark, feed_frame(spark, first + second), warehouse)
+    fact = _table(spark, warehouse, "fact_sale").collect()
+    assert sorted(str(row["sale_total_price"]) for row in fact) == [f"{10 + n}.50" for n in range(8)]
+    assert len({row["sale_id"] for row in fact}) == 8
+
+
+def test_warehouse_switches_to_all_new_tables_or_none(spark, scratch, monkeypatch):
+    warehouse = f"{scratch}/wh"
+    etl.star_load(spark, _files(f"{scratch}/one", [("a.csv", _clean_rows(0))]), warehouse)
+    before, write, written = _tables(spark, warehouse), tables.write_table, []
+
+    def fail_at_the_fifth(df, folder, name, mode="overwrite"):
+        written.append(name)
+        if len(written) == 5:
+            raise OSError("disk full")
+        return write(df, folder, name, mode)
+
+    monkeypatch.setattr(loads, "write_table", fail_at_the_fifth)
+    with pytest.raises(OSError):
+        etl.star_load(spark, _files(f"{scratch}/two", [("b.csv", _clean_rows(4))]), warehouse)
+    monkeypatch.undo()
+    assert _tables(spark, warehouse) == before
+
+
+def test_wrong_declared_count_stops_before_staging(spark, scratch):
+    feed, warehouse = _files(f"{scratch}/in", [("a b.csv", _clean_rows(0))]), f"{scratch}/wh"
+    wrong = spark.createDataFrame([("a b.csv", 4)], "file_name string, declared_rows int")
+    with pytest.raises(etl.LoadFailed, match="row_count_check"):
+        etl.star_load(spark, feed, warehouse, declared=wrong)
+    assert not os.path.exists(warehouse)
+    right = spark.createDataFrame([("a b.csv", 3)], "file_name string, declared_rows int")
+    assert etl.star_load(spark, feed, warehouse, declared=right).count() == 9
+
+
+def test_undeclared_references_can_stop_publishing(spark, scratch):
+    warehouse, target = f"{scratch}/wh", FolderTarget(f"{scratch}/reports")
+    etl.star_load(spark, _files(f"{scratch}/in", [("a.csv", _clean_rows(0))]), warehouse)
+    star = read_star(spark, warehouse)
+    star["dim_customer"] = star["dim_customer"].where("email != 'c0@shop.test'")
+    with pytest.raises(etl.LoadFailed, match="undeclared_reference_audit"):
+        etl.publish_reports(star, target, declared_references=True)
+    assert not target.exists(spark, "product_sales_report")
