@@ -59,11 +59,17 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
     """
     sketches = materialize(item_sketches(items, width, percent))
     rows = sketches.agg(F.coalesce(F.sum(F.size("item")), F.lit(0))).first()[0]
-    if rows <= BROADCAST_SHINGLES:
-        sketches = F.broadcast(sketches)
     found = with_shingles(docs, doc_id, text, width, "doc").withColumnRenamed("row_id", "doc_id")
     # explode() would have Spark test "doc" further down, where it works out every earlier step again for each shingle.
-    hits = found.select("doc_id", "doc", F.explode_outer("doc").alias("shingle")).join(sketches, "shingle")
+    if rows <= BROADCAST_SHINGLES:
+        hits = found.select("doc_id", "doc", F.explode_outer("doc").alias("shingle")).join(F.broadcast(sketches), "shingle")
+    else:
+        # Single hashes are shuffled first; whole sets follow only for documents and items that share one.
+        found = found.withColumn("key", F.xxhash64("doc_id", "doc"))
+        pairs = (found.select("key", F.explode_outer("doc").alias("shingle"))
+                 .join(sketches.select("item_id", "shingle"), "shingle").select("key", "item_id").distinct())
+        whole = sketches.select("item_id", "item").dropDuplicates()
+        hits = pairs.join(found, "key").join(whole, "item_id")
     return (hits.select("doc_id", "item_id", (F.size(F.array_intersect("doc", "item")) / F.size("item")).alias("containment"))
             .where(F.col("containment") * 100 >= percent)
             .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))
