@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign and digits, then an optional fraction that integer typing drops.
-_INTEGER_TEXT = r"^([+-]?)(\d*)(?:\.(\d*))?$"
-# Plain or exponent notation accepted for decimals.
-_DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-# White space removed from both ends before converting.
+# Optional sign and digits, then an optional fraction that integer typing drops; outer white space is allowed.
+_INTEGER_TEXT = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
+# A fraction without whole digits, which integer typing takes as 0.
+_FRACTION_TEXT = r"^\s*[+-]?\.\d+\s*$"
+# Plain or exponent notation accepted for decimals; outer white space is allowed.
+_DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _OUTER_SPACE = r"^\s+|\s+$"
 
 
@@ -29,13 +30,9 @@ def to_int(column: Column) -> Column:
     (``'12.7'`` gives 12, ``'-3.9'`` gives -3).  Anything else, or a value
     outside the 32-bit range, gives NULL.
     """
-    text = strip_outer_space(column)
-    sign = F.regexp_extract(text, _INTEGER_TEXT, 1)
-    digits = F.regexp_extract(text, _INTEGER_TEXT, 2)
-    fraction = F.regexp_extract(text, _INTEGER_TEXT, 3)
-    well_formed = text.rlike(_INTEGER_TEXT) & ((F.length(digits) > 0) | (F.length(fraction) > 0))
-    whole = F.when(F.length(digits) > 0, digits).otherwise(F.lit("0"))
-    return F.when(well_formed, F.concat(sign, whole).try_cast("int"))
+    # Text without whole digits extracts as '', which casts to NULL; only then is the second pattern tried.
+    whole = F.regexp_extract(column, _INTEGER_TEXT, 1).try_cast("int")
+    return F.coalesce(whole, F.when(column.rlike(_FRACTION_TEXT), F.lit(0)))
 
 
 def to_decimal(column: Column, precision: int, scale: int) -> Column:
@@ -44,5 +41,4 @@ def to_decimal(column: Column, precision: int, scale: int) -> Column:
     Plain and exponent notation are accepted (``'1e2'`` gives 100.00); other
     text, or a value too large for the type, gives NULL.
     """
-    text = strip_outer_space(column)
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(f"decimal({precision},{scale})"))
+    return F.when(column.rlike(_DECIMAL_TEXT), column.try_cast(f"decimal({precision},{scale})"))

@@ -63,7 +63,11 @@ def supplier_sales_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Best and worst rated products with sales and rating correlations."""
-    return _delivered(spark, reports.product_quality_report(_sales(spark, folder)), "product_quality_report")
+    # Written once: the groups and the correlations both read it.
+    sales = materialize(_sales(spark, folder).select(
+        "product_id", "product_name", "product_category", "product_rating", "product_reviews", "sale_quantity",
+        "sale_total_price"))
+    return _delivered(spark, reports.product_quality_report(sales), "product_quality_report")
 
 
 def rating_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,8 +202,9 @@ def stage_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_quality_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Feed values that keep rows out of a clean load, written beside staging."""
-    _, target = _staged(spark, folder)
-    write_table(profiling.feed_quality_violations(_feed(spark, folder)), target, "violations")
+    numbered, target = materialize(feed.number_feed(_feed(spark, folder))), scratch_path(spark, "staging")
+    write_table(numbered.select("stage_id", "source_file", *feed.FEED_COLUMNS), target, "staging")
+    write_table(profiling.numbered_violations(numbered), target, "violations")
     return read_table(spark, target, "violations")
 
 

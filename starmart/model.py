@@ -102,6 +102,7 @@ class Dimension:
     source_key: str           # prepared-feed column holding the natural key
     columns: tuple[tuple[str, str], ...]
     optional: tuple[str, ...] = ()
+    few: bool = False         # far fewer members than sales rows
 
     @property
     def output_columns(self) -> list[str]:
@@ -121,6 +122,7 @@ DIM_SELLER = Dimension(
      ("email", "seller_email"), ("country", "seller_country"),
      ("postal_code", "seller_postal_code")),
     optional=("postal_code",),
+    few=True,
 )
 DIM_STORE = Dimension(
     "dim_store", "store_id", "email", "store_email",
@@ -128,12 +130,14 @@ DIM_STORE = Dimension(
      ("state", "store_state"), ("country", "store_country"), ("phone", "store_phone"),
      ("email", "store_email")),
     optional=("state",),
+    few=True,
 )
 DIM_SUPPLIER = Dimension(
     "dim_supplier", "supplier_id", "email", "supplier_email",
     (("supplier_name", "supplier_name"), ("contact_name", "supplier_contact"),
      ("email", "supplier_email"), ("phone", "supplier_phone"), ("address", "supplier_address"),
      ("city", "supplier_city"), ("country", "supplier_country")),
+    few=True,
 )
 DIM_PET = Dimension(
     "dim_pet", "pet_id", "pet_key", "pet_key",

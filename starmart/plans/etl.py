@@ -150,8 +150,10 @@ def star_load_quarantine(
     """
     raw, _ = _load_feed(spark, paths, check_files, declared)
     build = _version_folder(warehouse)
-    write_table(feed.stage(raw, keep_raw_id=True, **range_options), build, "_staging_ids")
-    with_ids = read_table(spark, build, "_staging_ids")
+    # Numbered once, with the delivered text: staging, quarantine and violations all come from this table.
+    write_table(feed.number_feed(raw, **range_options), build, "_numbered")
+    numbered = read_table(spark, build, "_numbered")
+    with_ids = numbered.select("stage_id", "source_file", *feed.FEED_COLUMNS, "raw_id")
     staged = with_ids.drop("raw_id")
     tables = loads.build_star_tables(staged, build, **range_options)
     tables["staging"] = staged
@@ -159,7 +161,7 @@ def star_load_quarantine(
     quarantine = with_ids.join(lost, "stage_id").select("stage_id", "source_file", *feed.FEED_COLUMNS,
                                                         "raw_id", "reason")
     write_table(quarantine, build, "quarantine")
-    write_table(profiling.feed_quality_violations(raw, **range_options), build, "violations")
+    write_table(profiling.numbered_violations(numbered), build, "violations")
     fact_rows = tables["fact_sale"].agg(F.count(F.lit(1))).scalar()
     quarantined = read_table(spark, build, "quarantine").agg(F.count(F.lit(1))).scalar()
     checks = {

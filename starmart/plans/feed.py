@@ -79,16 +79,21 @@ def feed_content_keys(raw: DataFrame) -> DataFrame:
     return keyed.select("source_file", F.col("raw_id").alias("id"), "product_key", "pet_key")
 
 
-# Order that numbers staged rows: file, typed id, then every other column as raw text.
-def _order_column(name: str) -> str:
-    """Column holding feed column ``name`` as raw text in the staging order."""
-    return f"_order_{name}" if name in INTEGER_COLUMNS or name in DECIMAL_COLUMNS else name
+def _delivered_column(name: str) -> str:
+    """Column of a numbered feed that holds feed column ``name`` as delivered text."""
+    if name == "id":
+        return "raw_id"
+    return f"_text_{name}" if name in INTEGER_COLUMNS or name in DECIMAL_COLUMNS else name
 
 
 def stage_order() -> list[SortKey]:
-    keys = [SortKey("source_file", nulls_first=True), SortKey("_order_id", nulls_first=True)]
-    keys += [SortKey(_order_column(c), nulls_first=True) for c in FEED_COLUMNS if c != "id"]
-    return keys
+    """Order that numbers staged rows: file, typed id, then every other column as raw text."""
+    names = ["source_file", "_typed_id", *[c for c in FEED_COLUMNS if c != "id"]]
+    return [SortKey(name, nulls_first=True) for name in names]
+
+
+# Ranges are cut on file, id and the customer's name, age and email, so rows without an id are split too.
+_RANGE_KEYS = 6
 
 
 def number_feed(
@@ -97,27 +102,27 @@ def number_feed(
     """The raw feed typed and numbered with ``stage_id``, keeping the raw text of converted columns.
 
     Besides ``stage_id``, ``source_file`` and the 50 typed columns, the result
-    holds ``raw_id`` and ``_order_<c>``, the delivered text (empty as NULL) of
-    every number column.  See :func:`stage` for the numbering.
+    holds the delivered text (empty as NULL) of every number column, which
+    :func:`raw_text` finds.  The raw text is sorted, and typed only afterwards.
+    See :func:`stage` for the numbering.
     """
-    ordered = raw.select(
-        "source_file", blank_to_null(F.col("id")).alias("raw_id"),
-        *[typed_column(c).alias(c) for c in FEED_COLUMNS],
-        typed_column("id").alias("_order_id"),
-        *[blank_to_null(F.col(c)).alias(_order_column(c))
-          for c in FEED_COLUMNS if c != "id" and _order_column(c) != c],
+    text = raw.select(
+        "source_file", typed_column("id").alias("_typed_id"),
+        *[blank_to_null(F.col(c)).alias(c) for c in FEED_COLUMNS],
+    )
+    numbered = ordered_row_number(
+        text, stage_order(), "stage_id", bucket_keys=_RANGE_KEYS, rows_per_range=rows_per_range,
     )
-    return ordered_row_number(
-        ordered, stage_order(), "stage_id", bucket_keys=2,
-        rows_per_range=rows_per_range,
+    return numbered.select(
+        "stage_id", "source_file",
+        *[(F.col("_typed_id") if c == "id" else typed_column(c)).alias(c) for c in FEED_COLUMNS],
+        *[F.col(c).alias(_delivered_column(c)) for c in FEED_COLUMNS if _delivered_column(c) != c],
     )
 
 
 def raw_text(name: str):
     """In a numbered feed, the delivered text of feed column ``name`` (empty as NULL)."""
-    if name == "id":
-        return F.col("raw_id")
-    return F.col(_order_column(name))
+    return F.col(_delivered_column(name))
 
 
 def stage(
@@ -127,8 +132,8 @@ def stage(
 
     ``stage_id`` runs 1..N in order of file name, typed id, then the other 49
     columns as raw text (NULL first, code-point order).  Identical rows are
-    interchangeable, so a rerun gives the same ids.  Ranges are cut on file and
-    id, so no task holds more than a range of the feed.  ``keep_raw_id`` adds
+    interchangeable, so a rerun gives the same ids.  Ranges are cut on the leading
+    columns, so no task holds more than a range of the feed.  ``keep_raw_id`` adds
     ``raw_id``, the id as delivered, for reports on staged rows.
     """
     numbered = number_feed(raw, rows_per_range=rows_per_range)

@@ -15,18 +15,20 @@ from starmart.model import (
     DATE_COLUMNS, DIM_CUSTOMER, DIM_PET, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER,
     FACT_COLUMNS, FACT_KEY_COLUMNS, KEYED_DIMENSIONS, Dimension,
 )
-from starmart.operators.dedup import first_by_key
+from starmart.operators.dedup import first_by_few_keys, first_by_key
 from starmart.operators.ranking import SortKey, ordered_row_number
+from starmart.session import materialize
 
 
 def dimension_members(prepared: DataFrame, dim: Dimension) -> DataFrame:
     """One row per natural key of ``dim``, from the lowest ``stage_id``, without ids."""
-    return first_by_key(prepared, dim.source_key, "stage_id", dim.columns)
+    first = first_by_few_keys if dim.few else first_by_key
+    return first(prepared, dim.source_key, "stage_id", dim.columns)
 
 
 def number_members(members: DataFrame, dim: Dimension, *, first_id: int = 1, **range_options) -> DataFrame:
     """Give members ids ``first_id``, ``first_id + 1``, ... in code-point order of the natural key."""
-    numbered = ordered_row_number(members, [SortKey(dim.natural_key)], dim.id_column, **range_options)
+    numbered = ordered_row_number(materialize(members), [SortKey(dim.natural_key)], dim.id_column, **range_options)
     if first_id != 1:
         numbered = numbered.withColumn(dim.id_column, F.col(dim.id_column) + F.lit(first_id - 1))
     return numbered.select(*dim.output_columns)
@@ -43,21 +45,22 @@ def dimension_growth(prepared: DataFrame) -> DataFrame:
     A member is new in the file of the lowest ``stage_id`` holding its natural
     key: the row its dimension takes the attributes from, so a dimension's
     counts add up to its size.  All six dimensions come from one scan: each
-    staged row becomes six (table, key) pairs, and the first file of each pair
-    is a partial ``min_by`` aggregation, so a key held by a third of all rows
-    costs one row per task.
+    staged row becomes six (table, key) pairs, and the first row of each pair
+    is a partial ``min`` aggregation, so a key held by a third of all rows
+    costs one row per task.  The first rows then look up their files.
     """
     pairs = F.explode(F.array(*[
         F.struct(F.lit(dim.table).alias("table_name"), F.col(dim.source_key).alias("natural_key"))
         for dim in KEYED_DIMENSIONS
     ])).alias("_member")
-    first_files = (
-        prepared.select("stage_id", "source_file", pairs)
-        .select("stage_id", "source_file", "_member.table_name", "_member.natural_key")
+    first_rows = (
+        prepared.select("stage_id", pairs)
+        .select("stage_id", "_member.table_name", "_member.natural_key")
         .where(F.col("natural_key").isNotNull())
         .groupBy("table_name", "natural_key")
-        .agg(F.min_by("source_file", "stage_id").alias("source_file"))
+        .agg(F.min("stage_id").alias("stage_id"))
     )
+    first_files = first_rows.join(prepared.select("stage_id", "source_file"), "stage_id")
     counts = first_files.groupBy("table_name", "source_file").agg(F.count(F.lit(1)).alias("new_members"))
     tables = F.explode(F.array(*[F.lit(dim.table) for dim in KEYED_DIMENSIONS])).alias("table_name")
     files = prepared.select("source_file").distinct().select("source_file", tables)

@@ -18,8 +18,10 @@ def _apply(spark, values, expr):
 
 
 def test_integers(spark):
-    values = ["12", " 7", "12.0", "12.7", "-3.9", "two", "1e2", "N/A", "3000000000", "", None, "+4", "."]
-    assert _apply(spark, values, to_int) == [12, 7, 12, 12, -3, None, None, None, None, None, None, 4, None]
+    values = ["12", " 7", "12.0", "12.7", "-3.9", "two", "1e2", "N/A", "3000000000", "", None, "+4", ".",
+              "-.5", "\t8.\n", "-"]
+    assert _apply(spark, values, to_int) == [12, 7, 12, 12, -3, None, None, None, None, None, None, 4, None,
+                                          0, 8, None]
 
 
 def test_decimals(spark):
