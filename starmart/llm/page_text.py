@@ -29,7 +29,8 @@ from starmart.llm.page_blocks import Block, blocks
 
 SAMPLE_PAGES = 300
 HIDDEN_UNITS = 12
-_NAMES, _WORDS = 192, 32
+#: The last input for names tells whether they say furniture, which hashes of the many names of a long path can blur.
+_NAMES, _WORDS = 193, 32
 _INPUTS = _NAMES + _WORDS + 4
 _PAGES_AT_ONCE = 256
 #: Names of elements, classes and ids of what surrounds an article.
@@ -59,10 +60,11 @@ def block_vectors(page: list[Block]) -> np.ndarray:
     """One row for each block of a page."""
     rows = np.zeros((len(page), _INPUTS), np.float32)
     for row, block in zip(rows, page, strict=True):
-        for name in block.path[-12:]:
-            row[zlib.crc32(name.encode()) % _NAMES] = 1
+        for name in set(block.path):
+            row[zlib.crc32(name.encode()) % (_NAMES - 1)] = 1
+        row[_NAMES - 1] = is_furniture(block)
         words = block.text.split()
-        for word in words[:: len(words) // 40 + 1]:
+        for word in words:
             row[_NAMES + zlib.crc32(word.lower().encode("utf-8", "surrogatepass")) % _WORDS] += 1
         row[_NAMES:_NAMES + _WORDS] /= max(1.0, float(np.linalg.norm(row[_NAMES:_NAMES + _WORDS])))
         row[-4:] = np.log1p(len(words)) / 4, block.linked, block.text[-1] in ".!?", 1
