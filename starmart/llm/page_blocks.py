@@ -9,16 +9,34 @@ from html import unescape
 #: A comment, a tag with its attributes, or a declaration; a lone "<" stays text.
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Elements whose text is never shown on the page.
-HIDDEN = frozenset("script style title template noscript textarea select svg math iframe object".split())
+#: Elements that hold plain characters up to their end tag, none of them shown as text of the page.
+_RAW = frozenset("script style title textarea".split())
+#: Elements with markup inside that is not shown as text of the page.
+HIDDEN = frozenset("template noscript select svg iframe object annotation annotation-xml".split())
+#: Elements in which "/>" ends a tag's element, as it does for themselves.
+_DRAWN = frozenset(("svg", "math"))
 #: Elements that stand inside a line of text and do not end a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
-                   "span strike strong sub sup time tt u var wbr br img input".split())
+                   "span strike strong sub sup time tt u var wbr br img input "
+                   "math semantics maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+                   "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+                   "munderover none".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a new one of the same kind ends.
 _SELF_ENDING = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
 
 
+@dataclass
+class _Hidden:
+    """A hidden element that is open: its place among the open tags, and what had been read before it."""
+
+    place: int
+    blocks: int
+    parts: int
+    linked: int
+    line: list[str] | None = None
+
+
 @dataclass
 class Block:
     """The text of a block, the names of the elements around it, and the share of its text in links."""
@@ -32,17 +50,23 @@ def blocks(html: str) -> list[Block]:
     """All shown blocks with text, in page order, white space turned into single spaces.
 
     Elements left open are closed by the end of the element around them, so
-    broken markup costs no text.
+    broken markup costs no text.  For the same reason a hidden element hides
+    only what stands before its own end tag; without one, what follows it is shown.
     """
     found: list[Block] = []
     open_tags: list[tuple[str, tuple[str, ...]]] = []
+    hidden: list[_Hidden] = []
     parts: list[str] = []
     linked = at = 0
 
     def end_block() -> None:
         nonlocal linked
+        for element in reversed(hidden):
+            if element.line is not None:
+                break
+            element.line = parts[:element.parts]
         text = " ".join(unescape("".join(parts)).split())
-        if text:
+        if text and not (open_tags and open_tags[-1][0] == "option"):
             names = tuple(name for tag, own in open_tags if tag not in INLINE for name in (tag, *own))
             found.append(Block(text, names, min(1.0, linked / len(text))))
         parts.clear()
@@ -56,19 +80,28 @@ def blocks(html: str) -> list[Block]:
         closing, tag = mark[1], (mark[2] or "").lower()
         if not tag:
             continue
-        if tag in HIDDEN and not closing:
+        closed = mark[3].endswith("/") and (tag in _DRAWN or any(one in _DRAWN for one, _ in open_tags))
+        if tag in _RAW and not closing and not closed:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
             continue
+        if tag in HIDDEN and not closing and not closed:
+            hidden.append(_Hidden(len(open_tags), len(found), len(parts), linked))
         if tag == "br":
             parts.append(" ")
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in HIDDEN:
             end_block()
         if closing:
             place = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if place is not None:
                 del open_tags[place:]
-        elif tag not in _EMPTY:
+                while hidden and hidden[-1].place >= place:
+                    element = hidden.pop()
+                    if element.place == place:  # the line goes on as it was before the element
+                        del found[element.blocks:]
+                        parts[:] = parts[:element.parts] if element.line is None else element.line
+                        linked = element.linked
+        elif tag not in _EMPTY and not closed:
             if tag in _SELF_ENDING:
                 while open_tags and (open_tags[-1][0] == tag or open_tags[-1][0] in INLINE):
                     open_tags.pop()
