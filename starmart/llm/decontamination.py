@@ -65,11 +65,13 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
         hits = found.select("doc_id", "doc", F.explode_outer("doc").alias("shingle")).join(F.broadcast(sketches), "shingle")
     else:
         # Single hashes are shuffled first; whole sets follow only for documents and items that share one.
+        # Both are found again by hashes, which rows without an id have too.
         found = found.withColumn("key", F.xxhash64("doc_id", "doc"))
+        keyed = sketches.withColumn("item_key", F.xxhash64("item_id", "item"))
         pairs = (found.select("key", F.explode_outer("doc").alias("shingle"))
-                 .join(sketches.select("item_id", "shingle"), "shingle").select("key", "item_id").distinct())
-        whole = sketches.select("item_id", "item").dropDuplicates()
-        hits = pairs.join(found, "key").join(whole, "item_id")
+                 .join(keyed.select("item_key", "shingle"), "shingle").select("key", "item_key").distinct())
+        whole = keyed.select("item_key", "item_id", "item").dropDuplicates()
+        hits = pairs.join(found, "key").join(whole, "item_key")
     return (hits.select("doc_id", "item_id", (F.size(F.array_intersect("doc", "item")) / F.size("item")).alias("containment"))
             .where(F.col("containment") * 100 >= percent)
             .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))
