@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -30,7 +31,6 @@ IDENTITY_TERMS = (
 )
 SAMPLE_DOCUMENTS = 12_000
 HASHES = 1 << 22
-TELLING_FEATURES = 400
 _EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 _WORDS_KEPT = 1_000_000
 
@@ -93,15 +93,61 @@ class ToxicityModel:
 
 
 def _telling(rows: np.ndarray, hashes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The features whose presence depends most on the label, beyond what chance gives among so many."""
+    """The features whose presence depends on the label beyond what chance gives among so many."""
     texts, share = len(toxic), toxic.mean()
     have = np.bincount(hashes, minlength=HASHES)
     with_label = np.bincount(hashes, toxic[rows], HASHES)
     expected = have * share
     spread = expected * (1 - share) * (1 - have / texts)
     chi = np.where((have > 2) & (spread > 0), (with_label - expected) ** 2 / np.maximum(spread, 1e-9), 0)
-    best = np.argsort(-chi, kind="stable")[:TELLING_FEATURES]
-    return best[chi[best] > 2 * np.log(max((have > 0).sum(), 2))]
+    return np.flatnonzero(chi > 2 * np.log(max((have > 0).sum(), 2)))
+
+
+def _once_each(has: list[np.ndarray], toxic: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each distinct feature set, and the share of its texts that are toxic; copies are no further evidence."""
+    places: dict[bytes, int] = {}
+    sets = [places.setdefault(np.asarray(one, np.int64).tobytes(), len(places)) for one in has]
+    return ([np.frombuffer(one, np.int64) for one in places], np.bincount(sets, toxic) / np.bincount(sets))
+
+
+class _Sparse:
+    """A matrix with few entries, as rows, columns and values."""
+
+    def __init__(self, features: np.ndarray, *signed: tuple[list[np.ndarray], float]):
+        parts = []
+        for lists, sign in signed:
+            at, flat = np.repeat(np.arange(len(lists)), [len(one) for one in lists]), np.concatenate(lists).astype(int)
+            place = np.minimum(np.searchsorted(features, flat), len(features) - 1)
+            hit = features[place] == flat
+            parts.append((at[hit], place[hit], np.full(hit.sum(), sign)))
+        self.rows, self.columns, self.values = (np.concatenate(one) for one in zip(*parts, strict=True))
+        self.shape = len(signed[0][0]), len(features)
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """The product with a column vector."""
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+
+    def turned_times(self, vector: np.ndarray) -> np.ndarray:
+        """The product of the transposed matrix with a column vector."""
+        return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
+
+
+def _solved(product: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The vector whose ``product`` is ``wanted``, by conjugate gradients scaled by the diagonal."""
+    found, rest = np.zeros_like(wanted), wanted.copy()
+    scaled = rest / diagonal
+    step, size = scaled, rest @ scaled
+    enough = 1e-16 * size
+    for _ in range(2 * len(wanted) + 10):
+        if size <= enough:
+            break
+        ahead = product(step)
+        length = size / (step @ ahead)
+        found, rest = found + length * step, rest - length * ahead
+        scaled = rest / diagonal
+        before, size = size, rest @ scaled
+        step = scaled + size / before * step
+    return found
 
 
 def fit_texts(has: list[np.ndarray], own: list[np.ndarray], other: list[np.ndarray], toxic: np.ndarray,
@@ -113,28 +159,28 @@ def fit_texts(has: list[np.ndarray], own: list[np.ndarray], other: list[np.ndarr
     """
     if toxic.all() or not toxic.any():
         return ToxicityModel({}, -30.0)
-    rows, hashes = np.repeat(np.arange(len(has)), [len(one) for one in has]), np.concatenate(has).astype(int)
-    features = np.unique(np.concatenate([_telling(rows, hashes, toxic.astype(float)), *own, *other]).astype(int))
-
-    def matrix(lists: list[np.ndarray]) -> np.ndarray:
-        made = np.zeros((len(lists), len(features) + 1))
-        at, flat = np.repeat(np.arange(len(lists)), [len(one) for one in lists]), np.concatenate(lists).astype(int)
-        place = np.minimum(np.searchsorted(features, flat), len(features) - 1)
-        hit = features[place] == flat
-        made[at[hit], place[hit]] = 1
-        return made
-
-    x, changes = matrix(has), matrix(own) - matrix(other)
-    x[:, -1] = 1
-    penalty = ridge * np.eye(x.shape[1]) + fairness * changes.T @ changes / len(x)
-    penalty[-1, -1] = 1e-9
-    weights, share = np.zeros(x.shape[1]), toxic.mean()
+    sets, shares = _once_each(has, toxic)
+    rows, hashes = np.repeat(np.arange(len(sets)), [len(one) for one in sets]), np.concatenate(sets)
+    features = np.unique(np.concatenate([_telling(rows, hashes, shares), *own, *other]).astype(int))
+
+    # The last column is 1 for every text; HASHES stands for it, as no feature has that number.
+    columns, texts = np.append(features, HASHES), len(has)
+    x = _Sparse(columns, (has, 1.0), ([np.array([HASHES])] * texts, 1.0))
+    changes = _Sparse(columns, (own, 1.0), (other, -1.0))
+    small = np.append(np.full(len(features), ridge), 1e-9)
+
+    def penalty(vector: np.ndarray) -> np.ndarray:
+        return small * vector + fairness * changes.turned_times(changes.times(vector)) / texts
+
+    weights, share = np.zeros(len(columns)), toxic.mean()
     heavy = np.sqrt(0.5 / np.where(toxic, share, 1 - share))
+    changed = small + fairness * np.bincount(changes.columns, minlength=len(columns)) / texts
     for _ in range(15):
-        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (heavy * (toxic - chance)) / len(x) - penalty @ weights
-        bend = (x * (heavy * chance * (1 - chance))[:, None]).T @ x / len(x)
-        weights = weights + np.linalg.solve(bend + penalty, slope)
+        chance = 1 / (1 + np.exp(-np.clip(x.times(weights), -30, 30)))
+        slope = x.turned_times(heavy * (toxic - chance)) / texts - penalty(weights)
+        bend = heavy * chance * (1 - chance)
+        weights = weights + _solved(lambda step, bend=bend: x.turned_times(bend * x.times(step)) / texts + penalty(step),
+                                    x.turned_times(bend) / texts + changed, slope)
     return ToxicityModel(dict(zip(features.tolist(), weights[:-1].tolist(), strict=True)), float(weights[-1]))
 
 
