@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash, with every link confirmed on whole shingle sets.
 
 1. Each document becomes 128 minima of its hashed shingle set, one per hash
-   function.  Groups of four minima are band keys.  The two low bits of
+   function.  Groups of four minima are band keys.  Two bits of a hash of
    every minimum are packed into a signature of 256 bits.
 2. Documents with equal sets are one class from here on, named by its smallest id.
 3. Classes that share a band key are candidates.  Two sets with a similarity of
@@ -65,7 +65,9 @@ def _sketched(sets: list[np.ndarray]) -> list[np.ndarray]:
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), wide.shape[:2])
     for i in range(ROWS):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + wide[:, :, i])
-    bits = np.concatenate([minima & 1, minima >> 1 & 1], axis=1).astype(np.uint8)
+    # The hash functions have odd factors, so the raw low bits of two shingles would agree under all of them or none.
+    mixed = mix(minima.astype(np.uint64))
+    bits = np.concatenate([mixed & np.uint64(1), mixed >> np.uint64(1) & np.uint64(1)], axis=1).astype(np.uint8)
     planes = np.packbits(bits, axis=1, bitorder="little").view(np.int64)
     return [*(name.view(np.int64) for name in names), keys.view(np.int64), *planes.T]
 

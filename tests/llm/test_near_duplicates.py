@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from starmart.llm.near_duplicates import near_duplicates
+import numpy as np
+
+from starmart.llm.near_duplicates import _sketched, near_duplicates
 
 SCHEMA = "key string, doc_id long, text string, class int, id string"
 
@@ -56,3 +58,11 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_empty_table_has_no_groups(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_low_bits_of_two_shingles_agree_by_a_new_chance_under_each_function():
+    shingles = np.random.default_rng(2).integers(0, 1 << 63, 60).astype(np.uint64)
+    planes = np.stack(_sketched([shingles[i:i + 1] for i in range(60)])[3:], axis=1).view(np.uint8)
+    low, high = np.split(np.unpackbits(planes, axis=1, bitorder="little"), 2, axis=1)
+    equal = ((low[1:] == low[0]) & (high[1:] == high[0])).mean(axis=1)
+    assert 0.05 < equal.min() and equal.max() < 0.5
