@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import text_lists
 from starmart.llm.text_encoder import text_encoder
+from starmart.session import materialize
 
 SHARD_PIECES = 16_384
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -115,12 +116,14 @@ def pack(pieces: DataFrame, shards: int, capacity: Capacity = Capacity()) -> Dat
         return group.assign(sequence_id=group["shard"].to_numpy() * (1 << 32) + sequence, offset=offset).drop(
             columns="shard")
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
+    # Pieces without an id would all go to a few shards by it.
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", unnamed), F.lit(shards)))
     return dealt.groupBy("shard").applyInPandas(place, f"{PIECE_SCHEMA}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end: int, capacity: Capacity = Capacity(),
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenize, cut and pack all documents; one row per piece."""
-    shards = max(1, -(-docs.count() // SHARD_PIECES))
-    return pack(cut(docs, tokenizer_file, end, capacity.tokens, doc_id, text), shards, capacity)
+    pieces = materialize(cut(docs, tokenizer_file, end, capacity.tokens, doc_id, text))
+    return pack(pieces, max(1, -(-pieces.count() // SHARD_PIECES)), capacity)

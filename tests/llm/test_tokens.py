@@ -86,6 +86,14 @@ def test_packing_keeps_every_token_and_capacity(docs, ids, tokenizer_file):
     assert len(sequences) == -(-sum(len(own) + 1 for own in ids) // 1024)
 
 
+def test_shards_follow_the_number_of_pieces(spark, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(sequence_packing, "SHARD_PIECES", 8)
+    for doc in (1, None):
+        long = spark.createDataFrame([("x", doc, "some words " * 40_000, 0)], "a string, doc_id long, text string, b int")
+        rows = sequence_packing.pack_documents(long, tokenizer_file, END).collect()
+        assert len({row["sequence_id"] >> 32 for row in rows}) > len(rows) / 16 > 3
+
+
 @pytest.mark.parametrize("choice", ["norm", "dot"])
 def test_best_fit_holds_all_three_capacities(choice):
     lengths = np.random.default_rng(1).integers(1, 600, 500)
