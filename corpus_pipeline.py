@@ -17,8 +17,14 @@ from starmart.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; texts without letters go."""
-    found = language_id.detected(F.col("text"), language_id.fit(docs))
+    """Keep documents whose language can be told; texts without letters go.
+
+    If no document names its language, none can be told, and all texts with letters stay.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.detected(F.col("text"), model)
     return docs.where(found["lang_pred"] != language_id.UNDETERMINED)
 
 
