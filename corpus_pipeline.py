@@ -16,6 +16,11 @@ from starmart.session import materialize
 from starmart.sources.tables import read_table
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``row_key``, written out so that it stays; ids may be missing or repeated."""
+    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told; texts without letters go.
 
@@ -35,15 +40,20 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group of near-duplicates, the one with the smallest id; those without an id come last."""
+    docs = with_row_keys(docs)
+    groups = near_duplicates.near_duplicates(docs, doc_id="row_key").select("row_key", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = groups.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    return docs.join(materialize(kept.select("row_key")), "row_key", "left_semi").drop("row_key")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
-    leaks = decontamination.contained_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id")
-    return docs.join(materialize(leaks.distinct()), "doc_id", "left_anti")
+    docs = with_row_keys(docs)
+    leaks = decontamination.contained_items(docs, read_table(spark, sf_dir, "benchmark"), doc_id="row_key")
+    leaks = materialize(leaks.select(F.col("doc_id").alias("row_key")).distinct())
+    return docs.join(leaks, "row_key", "left_anti").drop("row_key")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
