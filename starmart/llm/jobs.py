@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.llm import (
     decontamination,
     language_id,
+    license_scan,
     near_duplicates,
     page_text,
     quality_ranking,
@@ -97,3 +98,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether the tokens exceed one sequence of 1024."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file())
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"))
