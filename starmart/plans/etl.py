@@ -1,18 +1,21 @@
 """End-to-end jobs: feed files to a checked star, star to published reports, incremental loads.
 
-Every load builds its tables in a new version folder inside the warehouse, reads
-staging back as the single input of the dimensions and fact, runs the checks on
-the written tables, and makes them current in one step only when they pass.  A
-failed check, or a stop at any point, leaves the previous warehouse as it was; the
-run can simply be repeated.  Earlier versions stay until somebody removes them.
+Every load writes to a new version folder inside the warehouse and makes its tables
+current in one step at the end: a full load after it passed all checks, an
+incremental one by adding its rows to the tables there are.  A failed check, or a
+stop at any point, leaves the previous warehouse as it was; the run can simply be
+repeated.  Earlier versions stay until somebody removes them.
+
+Table ``loaded_files`` names the files whose sales the warehouse holds.  It changes in
+the same step as they do, whichever job loads them, so no later load takes a file
+twice or skips one whose sales are gone.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.paths import delivered_name
@@ -25,7 +28,7 @@ from starmart.plans.publish import Target, publish_tables, published_summary
 from starmart.session import materialize, scratch_path
 from starmart.sources.csv import csv_shape, read_feed_csv, shape_failures
 from starmart.sources.tables import (
-    current_path, path_exists, publish_version, read_star, read_table, table_exists, write_table,
+    is_published, new_version_folder, publish_version, read_star, read_table, write_table,
 )
 
 
@@ -37,6 +40,7 @@ class LoadFailed(RuntimeError):
         self.failed = list(failed)
 
 
+LOADED_FILES = "loaded_files"
 QUARANTINE_TABLES: tuple[str, ...] = WAREHOUSE_TABLES + ("quarantine", "violations")
 
 
@@ -46,16 +50,23 @@ def check_feed_files(spark: SparkSession, paths) -> None:
         raise LoadFailed(["csv_shape_check"])
 
 
-def _version_folder(warehouse: str) -> str:
-    return f"{warehouse.rstrip('/')}/version-{uuid.uuid4().hex}"
+def _file_name(column: str = "source_file") -> Column:
+    """A feed row's file as delivered; the CSV scan percent-encodes names, feed tables hold them plain."""
+    return F.coalesce(delivered_name(F.col(column)), F.col(column))
+
+
+def _record_files(raw: DataFrame, build: str) -> None:
+    """Write the record of the files that ``raw`` holds, to be published with their sales."""
+    write_table(raw.select(_file_name().alias("file_name")).distinct(), build, LOADED_FILES)
 
 
 def _build(raw: DataFrame, warehouse: str, **range_options) -> tuple[str, DataFrame, dict[str, DataFrame]]:
     """Stage ``raw`` and build the star in a new version folder; return it, staging and the tables."""
-    build = _version_folder(warehouse)
+    build = new_version_folder(warehouse)
     staged = loads.stage_to(raw, build, **range_options)
     tables = loads.build_star_tables(staged, build, **range_options)
     tables["staging"] = staged
+    _record_files(staged, build)
     return build, staged, tables
 
 
@@ -101,7 +112,7 @@ def star_load(
     failed = loads.failed_checks(checks)
     if failed:
         raise LoadFailed(failed)
-    publish_version(spark, warehouse, build, WAREHOUSE_TABLES)
+    publish_version(spark, warehouse, build, (*WAREHOUSE_TABLES, LOADED_FILES))
     return _sizes(spark, warehouse, WAREHOUSE_TABLES)
 
 
@@ -120,8 +131,8 @@ def full_refresh(
     checks = loads.star_checks(staged, tables, records if expected_rows is None else expected_rows)
     replaced = not loads.failed_checks(checks)
     if replaced:
-        publish_version(spark, warehouse, build, WAREHOUSE_TABLES)
-    existing = [name for name in WAREHOUSE_TABLES if path_exists(spark, current_path(spark, warehouse, name))]
+        publish_version(spark, warehouse, build, (*WAREHOUSE_TABLES, LOADED_FILES))
+    existing = [name for name in WAREHOUSE_TABLES if is_published(spark, warehouse, name)]
     parts = []
     for name in WAREHOUSE_TABLES:
         if name in existing:
@@ -149,7 +160,7 @@ def star_load_quarantine(
     foreign-key audits pass; then all eleven tables are published.
     """
     raw, _ = _load_feed(spark, paths, check_files, declared)
-    build = _version_folder(warehouse)
+    build = new_version_folder(warehouse)
     # Numbered once, with the delivered text: staging, quarantine and violations all come from this table.
     write_table(feed.number_feed(raw, **range_options), build, "_numbered")
     numbered = read_table(spark, build, "_numbered")
@@ -174,7 +185,8 @@ def star_load_quarantine(
     if failed:
         raise LoadFailed(failed)
     write_table(staged, build, "staging")
-    publish_version(spark, warehouse, build, QUARANTINE_TABLES)
+    _record_files(staged, build)
+    publish_version(spark, warehouse, build, (*QUARANTINE_TABLES, LOADED_FILES))
     return _sizes(spark, warehouse, QUARANTINE_TABLES)
 
 
@@ -247,15 +259,12 @@ def upsert_dimension_table(
     spark: SparkSession, warehouse: str, staged: DataFrame, dim: Dimension = DIM_CUSTOMER, **range_options,
 ) -> DataFrame:
     """Merge the staged feed's new members into table ``dim`` of ``warehouse``, as its next version."""
-    existing, version = read_star(spark, warehouse, [dim.table])[dim.table], _version_folder(warehouse)
+    existing, version = read_star(spark, warehouse, [dim.table])[dim.table], new_version_folder(warehouse)
     write_table(upsert_dimension(existing, staged, dim, **range_options), version, dim.table)
     publish_version(spark, warehouse, version, [dim.table])
     return read_table(spark, version, dim.table)
 
 
-LOADED_FILES = "loaded_files"
-
-
 def _lookup(table: DataFrame, dim: Dimension) -> DataFrame:
     """One id per natural key of a dimension that may hold repeated rows (the smallest id)."""
     return table.where(F.col(dim.natural_key).isNotNull()).groupBy(dim.natural_key) \
@@ -265,86 +274,118 @@ def _lookup(table: DataFrame, dim: Dimension) -> DataFrame:
 INCREMENT_TABLES = tuple(name for name in WAREHOUSE_TABLES if name != "staging")
 
 
+def _new_rows(spark: SparkSession, raw: DataFrame, warehouse: str) -> DataFrame:
+    """The feed rows of files that the warehouse has not loaded."""
+    if not is_published(spark, warehouse, LOADED_FILES):
+        return raw
+    loaded = read_star(spark, warehouse, [LOADED_FILES])[LOADED_FILES].select(F.col("file_name").alias("_loaded"))
+    return raw.join(loaded, _file_name() == F.col("_loaded"), "left_anti")
+
+
+def build_increment(
+    spark: SparkSession, raw: DataFrame, warehouse: str, build: str, **range_options,
+) -> dict[str, DataFrame]:
+    """Write to ``build`` what the warehouse lacks of the feed rows ``raw``; return the extended tables.
+
+    New dimension members get ids after each table's largest id; known members
+    keep theirs.  Fact rows get ``sale_id`` and ``source_stage_id`` after the fact's
+    largest values.  Nothing is published.
+    """
+    existing = read_star(spark, warehouse, INCREMENT_TABLES)
+    prepared = feed.prepare(loads.stage_to(raw, scratch_path(spark, "increment"), **range_options))
+    grown = dict(existing)
+
+    def add(rows: DataFrame, name: str) -> None:
+        write_table(rows.select(*(F.col(field.name).cast(field.dataType) for field in existing[name].schema)), build, name)
+        grown[name] = existing[name].unionByName(read_table(spark, build, name))
+
+    for dim in KEYED_DIMENSIONS:
+        add(new_members(existing[dim.table], prepared, dim, **range_options), dim.table)
+    fresh_dates = star.observed_dates(prepared).join(existing["dim_date"].select("full_date"), "full_date", "left_anti")
+    add(star.calendar(fresh_dates), "dim_date")
+    # Every sale date of the increment is now in dim_date, so the date key needs no lookup.
+    sales = star.build_fact(prepared, {dim.table: _lookup(grown[dim.table], dim) for dim in KEYED_DIMENSIONS})
+    add(sales.withColumns({name: F.col(name) + F.lit(_max_id(existing["fact_sale"], name))
+                           for name in ("sale_id", "source_stage_id")}), "fact_sale")
+    _record_files(raw, build)
+    return grown
+
+
 def incremental_star_load(
     spark: SparkSession, raw: DataFrame, warehouse: str, **range_options,
 ) -> DataFrame:
     """Extend the warehouse with the feed rows of files not loaded before.
 
-    Table ``loaded_files`` records the files of each load as pending, with the
-    largest fact ids before it, and then as done.  A load that was stopped is
-    finished first, with its own files and ids, before new files are loaded as a
-    load of their own; so no sale is lost or loaded twice.  ``raw`` must still hold
-    the files of a stopped load, or :class:`LoadFailed` is raised.
+    The new rows of all tables and the record of their files become current in one
+    step, beside the rows there are.  A run that was stopped has changed nothing.
     Returns ``table_name``, ``rows_before`` and ``rows_added`` per table.
     """
     before = {name: table.count() for name, table in read_star(spark, warehouse, INCREMENT_TABLES).items()}
-    new = raw
-    if table_exists(spark, warehouse, LOADED_FILES):
-        ledger = materialize(read_table(spark, warehouse, LOADED_FILES).withColumnRenamed("file_name", "source_file"))
-        stopped = ledger.join(ledger.where("status = 'done'").select("load_id"), "load_id", "left_anti")
-        for load in stopped.groupBy("load_id", "sale_id_base", "stage_id_base").count().orderBy("sale_id_base").collect():
-            files = stopped.where(F.col("load_id") == load["load_id"]).select("source_file")
-            rows = materialize(raw.join(files, "source_file", "left_semi"))
-            if rows.select("source_file").distinct().count() < load["count"]:
-                raise LoadFailed(["files of a stopped load are missing"])
-            _append_increment(spark, rows, warehouse, load["load_id"], load["sale_id_base"], load["stage_id_base"],
-                              **range_options)
-        new = raw.join(ledger.select("source_file"), "source_file", "left_anti")
-    new = materialize(new)
+    new = materialize(_new_rows(spark, raw, warehouse))
     if not new.isEmpty():
-        fact = read_star(spark, warehouse, ["fact_sale"])["fact_sale"]
-        load_id, bases = uuid.uuid4().hex, (_max_id(fact, "sale_id"), _max_id(fact, "source_stage_id"))
-        _record_files(new, warehouse, load_id, *bases, "pending")
-        _append_increment(spark, new, warehouse, load_id, *bases, **range_options)
+        build = new_version_folder(warehouse)
+        build_increment(spark, new, warehouse, build, **range_options)
+        publish_version(spark, warehouse, build, (), extended=(*INCREMENT_TABLES, LOADED_FILES))
     sizes = _sizes(spark, warehouse, INCREMENT_TABLES)
     known = F.create_map(*[F.lit(part) for pair in before.items() for part in pair])[F.col("table_name")].cast("bigint")
     return sizes.select("table_name", known.alias("rows_before"), (F.col("row_count") - known).alias("rows_added"))
 
 
-def _append_increment(
-    spark: SparkSession, raw: DataFrame, warehouse: str, load_id: str, sale_base: int, stage_base: int, **range_options,
-) -> None:
-    """Append what the warehouse lacks of one load, then record the load as done.
+TIME_REPORT, CHANGED_MONTHS = "time_sales_report", "changed_months"
 
-    New dimension members get ids after each table's largest id; known members
-    keep theirs.  Fact rows get ``sale_id`` and ``source_stage_id`` equal to the
-    given largest values plus ``stage_id``, the same on every attempt.
-    """
-    build = scratch_path(spark, "increment")
-    prepared = feed.prepare(loads.stage_to(raw, build, **range_options))
 
-    def append(rows: DataFrame, name: str) -> None:
-        write_table(rows, build, name)
-        read_table(spark, build, name).write.mode("append").parquet(current_path(spark, warehouse, name))
+def changed_months(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """Months whose revenue or number of orders differs between two monthly reports.
 
-    existing = read_star(spark, warehouse, INCREMENT_TABLES)
-    for dim in KEYED_DIMENSIONS:
-        append(new_members(existing[dim.table], prepared, dim, **range_options), dim.table)
-    fresh_dates = star.observed_dates(prepared).join(existing["dim_date"].select("full_date"), "full_date", "left_anti")
-    append(star.calendar(fresh_dates), "dim_date")
-    grown = read_star(spark, warehouse, INCREMENT_TABLES)
-    # Every sale date of the increment is now in dim_date, so the date key needs no lookup.
-    fact_rows = star.build_fact(prepared, {dim.table: _lookup(grown[dim.table], dim) for dim in KEYED_DIMENSIONS})
-    fact_rows = fact_rows.withColumns({
-        "sale_id": F.col("sale_id") + F.lit(sale_base),
-        "source_stage_id": F.col("source_stage_id") + F.lit(stage_base),
-    })
-    present = grown["fact_sale"].where(F.col("sale_id") > F.lit(sale_base)).select("sale_id")
-    append(fact_rows.join(present, "sale_id", "left_anti").select(*fact_rows.columns), "fact_sale")
-    _record_files(raw, warehouse, load_id, sale_base, stage_base, "done")
-
-
-def _record_files(raw: DataFrame, warehouse: str, load_id: str, sale_base: int, stage_base: int,
-                  status: str) -> None:
-    write_table(raw.select("source_file").distinct().select(
-        F.col("source_file").alias("file_name"), F.lit(load_id).alias("load_id"),
-        F.lit(sale_base).cast("bigint").alias("sale_id_base"),
-        F.lit(stage_base).cast("bigint").alias("stage_id_base"), F.lit(status).alias("status"),
-    ), warehouse, LOADED_FILES, mode="append")
+    ``before`` is the earlier report, or None if there was none.  Both have one row
+    per month.  A month that the earlier report lacks is ``new``, any other ``restated``.
+    """
+    kept = ["year_month", "total_revenue", "orders_count"]
+    earlier = (after.limit(0) if before is None else before).select(
+        F.col("year_month").alias("_month"), F.col("total_revenue").alias("revenue_before"),
+        F.col("orders_count").alias("orders_before"))
+    both = after.select(*kept).join(earlier, F.col("year_month") == F.col("_month"), "full_outer")
+    same = F.col("total_revenue").eqNullSafe(F.col("revenue_before")) & F.col("orders_count").eqNullSafe(F.col("orders_before"))
+    return both.where(~same).select(
+        F.coalesce("year_month", "_month").alias("year_month"),
+        F.when(F.col("_month").isNull(), "new").otherwise("restated").alias("status"), "revenue_before",
+        F.col("total_revenue").alias("revenue_after"), "orders_before", F.col("orders_count").alias("orders_after"))
+
+
+def publish_warehouse_reports(spark: SparkSession, warehouse: str) -> None:
+    """Compute the six reports from the warehouse and publish them inside it, all in one step."""
+    build = new_version_folder(warehouse)
+    for name, report in reports.report_set(read_star(spark, warehouse)).items():
+        write_table(report, build, name)
+    publish_version(spark, warehouse, build, REPORT_NAMES)
+
+
+def update_warehouse_and_reports(spark: SparkSession, raw: DataFrame, warehouse: str, **range_options) -> DataFrame:
+    """The regular run: load newly delivered files, republish the six reports, and say which months changed.
+
+    Files that were loaded before are skipped.  The new rows, the reports over the
+    extended warehouse and the list of changed months (table ``changed_months``)
+    become current in one step, so readers never see reports of another state than
+    the sales, and a run that was stopped at any point can simply be repeated.
+    Returns :func:`changed_months`; a run without new files returns no rows.
+    """
+    new = materialize(_new_rows(spark, raw, warehouse))
+    build, tables, extended = new_version_folder(warehouse), read_star(spark, warehouse), ()
+    if not new.isEmpty():
+        tables = build_increment(spark, new, warehouse, build, **range_options)
+        extended = (*INCREMENT_TABLES, LOADED_FILES)
+    for name, report in reports.report_set(tables).items():
+        write_table(report, build, name)
+    known = is_published(spark, warehouse, TIME_REPORT)
+    before = read_star(spark, warehouse, [TIME_REPORT])[TIME_REPORT] if known else None
+    write_table(changed_months(before, read_table(spark, build, TIME_REPORT)), build, CHANGED_MONTHS)
+    publish_version(spark, warehouse, build, (*REPORT_NAMES, CHANGED_MONTHS), extended)
+    return read_table(spark, build, CHANGED_MONTHS)
 
 
 __all__ = [
     "LoadFailed", "check_feed_files", "star_load", "full_refresh", "star_load_quarantine",
     "publish_reports", "sales_reports_end_to_end", "new_members", "upsert_dimension",
-    "upsert_dimension_table", "incremental_star_load",
+    "upsert_dimension_table", "incremental_star_load", "build_increment", "changed_months",
+    "publish_warehouse_reports", "update_warehouse_and_reports",
 ]

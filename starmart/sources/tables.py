@@ -1,12 +1,15 @@
 """Parquet table folders: one ``<name>.parquet`` folder or file per table.
 
-A warehouse that loads replace as a whole holds its tables in version folders.
-Table ``published`` lists where each table's current version lies; a load adds all
-its rows to that list in one file, so readers see all of its tables or none.
+A warehouse that changes as a whole holds its tables in version folders.  Table
+``published`` lists the folders that make up each table's current version: one after
+a full build, and one more for each load that extended it.  A change adds all its
+rows to that list in one file, so readers see all of its tables or none, and files
+that readers have open are never touched.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
@@ -30,30 +33,48 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_star(spark: SparkSession, folder: str, names: Iterable[str] = STAR_TABLES) -> dict[str, DataFrame]:
     """Read the current version of warehouse tables from ``folder`` by name."""
     paths = _published_paths(spark, folder)
-    return {name: spark.read.parquet(paths.get(name, table_path(folder, name))) for name in names}
+    return {name: spark.read.parquet(*paths.get(name, [table_path(folder, name)])) for name in names}
 
 
-def _published_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+def _published_paths(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     if not table_exists(spark, folder, PUBLISHED):
         return {}
-    latest = read_table(spark, folder, PUBLISHED).groupBy("name").agg(F.max_by("path", "version").alias("path"))
-    return {row["name"]: f"{folder.rstrip('/')}/{row['path']}" for row in latest.collect()}
+    # Two changes that publish at once may take one number; the id then decides, for all tables alike.
+    listed = read_table(spark, folder, PUBLISHED).withColumn("_change", F.struct("version", "change_id"))
+    latest = listed.groupBy("name").agg(F.max("_change").alias("_change"))
+    found: dict[str, list[str]] = {}
+    for row in listed.join(latest, ["name", "_change"]).select("name", "path").orderBy("path").collect():
+        found.setdefault(row["name"], []).append(f"{folder.rstrip('/')}/{row['path']}")
+    return found
 
 
-def current_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Where the current version of table ``name`` lies."""
-    return _published_paths(spark, folder).get(name, table_path(folder, name))
+def is_published(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the warehouse has a table ``name``, in a version folder or as a plain table."""
+    return name in _published_paths(spark, folder) or table_exists(spark, folder, name)
 
 
-def publish_version(spark: SparkSession, folder: str, version_folder: str, names: Iterable[str]) -> None:
-    """Make the tables ``names`` of ``version_folder``, a folder inside ``folder``, current, all in one step."""
-    version = 1
+def new_version_folder(folder: str) -> str:
+    """A new folder inside the warehouse ``folder`` for the tables of one change."""
+    return f"{folder.rstrip('/')}/version-{uuid.uuid4().hex}"
+
+
+def publish_version(spark: SparkSession, folder: str, version_folder: str, names: Iterable[str],
+                    extended: Iterable[str] = ()) -> None:
+    """Make tables of ``version_folder``, a folder inside ``folder``, current, all in one step.
+
+    Those in ``names`` replace the current ones; those in ``extended`` are added to them.
+    """
+    version, current, root = 1, _published_paths(spark, folder), f"{folder.rstrip('/')}/"
     if table_exists(spark, folder, PUBLISHED):
         version += read_table(spark, folder, PUBLISHED).agg(F.max("version")).first()[0]
-    inside = version_folder.removeprefix(f"{folder.rstrip('/')}/")
-    rows = [(version, name, table_path(inside, name)) for name in names]
-    write_table(spark.createDataFrame(rows, "version long, name string, path string").coalesce(1), folder, PUBLISHED,
-                mode="append")
+    inside, change = version_folder.removeprefix(root), uuid.uuid4().hex
+    paths = [(name, table_path(inside, name)) for name in [*names, *extended]]
+    for name in extended:
+        if is_published(spark, folder, name):
+            paths += [(name, path.removeprefix(root)) for path in current.get(name, [table_path(folder, name)])]
+    rows = [(version, change, name, path) for name, path in paths]
+    write_table(spark.createDataFrame(rows, "version long, change_id string, name string, path string").coalesce(1), folder,
+                PUBLISHED, mode="append")
 
 
 def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite") -> str:
@@ -65,13 +86,8 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite")
 
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether table ``name`` has been written to ``folder``."""
-    return path_exists(spark, table_path(folder, name))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a Parquet table."""
     try:
-        spark.read.parquet(path).schema
+        read_table(spark, folder, name).schema
     except AnalysisException:
         return False
     return True

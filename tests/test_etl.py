@@ -125,24 +125,41 @@ def test_customer_upsert_keeps_known_rows(spark, scratch):
     assert etl.upsert_dimension(merged_df, staged).count() == 4
 
 
-def test_stopped_incremental_load_is_finished_before_new_files(spark, scratch, monkeypatch):
+def _amounts(spark, warehouse):
+    return sorted(str(row["sale_total_price"]) for row in _table(spark, warehouse, "fact_sale").collect())
+
+
+def test_full_and_incremental_loads_share_one_record_of_files(spark, scratch):
+    batches = [("a b.csv", _clean_rows(0)), ("c.csv", _clean_rows(3))]
+    both = feed_frame(spark, [(name, row) for name, rows in batches for row in rows])
+    one, warehouse = _files(f"{scratch}/one", batches[:1]), f"{scratch}/wh"
+    every = [f"{10 + n}.50" for n in range(6)]
+    etl.star_load(spark, one, warehouse)
+    etl.incremental_star_load(spark, both, warehouse)
+    assert _amounts(spark, warehouse) == every
+    # The refresh removes the sales of c.csv, so the next load has to bring them again.
+    etl.full_refresh(spark, one, warehouse)
+    assert _amounts(spark, warehouse) == every[:3]
+    etl.incremental_star_load(spark, both, warehouse)
+    assert _amounts(spark, warehouse) == every
+
+
+def test_stopped_incremental_load_changes_nothing(spark, scratch, monkeypatch):
     warehouse = f"{scratch}/wh"
     etl.star_load(spark, _files(f"{scratch}/in", [("a.csv", _clean_rows(0))]), warehouse)
     first = [("b.csv", row) for row in _clean_rows(3)]
-    record = etl._record_files
 
-    def stop_before_done(*args):
-        if args[-1] == "done":
-            raise KeyboardInterrupt
-        record(*args)
+    def stop(*args, **options):
+        raise KeyboardInterrupt
 
-    monkeypatch.setattr(etl, "_record_files", stop_before_done)
+    monkeypatch.setattr(etl, "publish_version", stop)
     with pytest.raises(KeyboardInterrupt):
         etl.incremental_star_load(spark, feed_frame(spark, first), warehouse)
     monkeypatch.undo()
+    assert len(_amounts(spark, warehouse)) == 3
+    # Other files may come first; those of the stopped load are taken whenever they are delivered again.
     second = [("c.csv", row) for row in _clean_rows(6)[:2]]
-    with pytest.raises(etl.LoadFailed):
-        etl.incremental_star_load(spark, feed_frame(spark, second), warehouse)
+    etl.incremental_star_load(spark, feed_frame(spark, second), warehouse)
     etl.incremental_star_load(spark, feed_frame(spark, first + second), warehouse)
     fact = _table(spark, warehouse, "fact_sale").collect()
     assert sorted(str(row["sale_total_price"]) for row in fact) == [f"{10 + n}.50" for n in range(8)]
