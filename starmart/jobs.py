@@ -14,7 +14,7 @@ from starmart.model import (
     DIM_CUSTOMER, DIM_PET, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER, STAR_TABLES, Dimension,
 )
 from starmart.operators import audits
-from starmart.plans import etl, feed, loads, profiling, reports, star
+from starmart.plans import baskets, customers, etl, feed, loads, profiling, reports, star
 from starmart.plans.publish import FolderTarget
 from starmart.session import materialize, scratch_path
 from starmart.sources.tables import read_star, read_table, write_table
@@ -285,3 +285,23 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     tables = loads.build_star_tables(staged, target)
     expected = raw.count()
     return loads.load_reconciliation(staged, tables["fact_sale"], expected)
+
+
+def load_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each customer's attributes, with its time, as table ``customer_history``."""
+    staged, target = _staged(spark, folder)
+    history = customers.customer_history(read_table(spark, folder, "dim_customer"), staged, read_table(spark, folder, "feed_files"))
+    write_table(history, target, "customer_history")
+    return read_table(spark, target, "customer_history")
+
+
+def merge_split_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star from the feed and merge customers whose emails differ only in case or outer white space."""
+    staged, target = _staged(spark, folder)
+    loads.build_star_tables(staged, target)
+    return customers.merge_split_customers(spark, target)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the five others that most of its buyers also bought."""
+    return baskets.products_bought_together(_sales(spark, folder))
