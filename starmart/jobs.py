@@ -14,7 +14,7 @@ from starmart.model import (
     DIM_CUSTOMER, DIM_PET, DIM_PRODUCT, DIM_SELLER, DIM_STORE, DIM_SUPPLIER, STAR_TABLES, Dimension,
 )
 from starmart.operators import audits
-from starmart.plans import baskets, customers, etl, feed, loads, profiling, reports, star
+from starmart.plans import baskets, buyers, customers, etl, feed, forecast, loads, products, profiling, reports, star
 from starmart.plans.publish import FolderTarget
 from starmart.session import materialize, scratch_path
 from starmart.sources.tables import read_star, read_table, write_table
@@ -305,3 +305,32 @@ def merge_split_customers(spark: SparkSession, folder: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """For each product, the five others that most of its buyers also bought."""
     return baskets.products_bought_together(_sales(spark, folder))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's scores by how recently, how often and for how much they bought."""
+    return buyers.customer_rfm_scores(_sales(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each starting month keep buying, and what they have brought in by then."""
+    return buyers.customer_cohort_retention(_sales(spark, folder))
+
+
+def product_master_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Write table ``product_master_map``, which leads from each product variant to its article."""
+    star_tables, target = read_star(spark, folder, ["dim_product", "fact_sale"]), scratch_path(spark, "products")
+    write_table(products.product_master_map(star_tables["dim_product"], star_tables["fact_sale"]), target, "product_master_map")
+    return read_table(spark, target, "product_master_map")
+
+
+def seller_discount_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish and return what each seller charged against list prices."""
+    target = FolderTarget(scratch_path(spark, "reports"))
+    target.replace(products.seller_discount_report(_sales(spark, folder)), "seller_discount_report")
+    return target.read(spark, "seller_discount_report")
+
+
+def store_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's revenue in the next six months, with a test on the last six."""
+    return forecast.store_revenue_forecast(_sales(spark, folder))

@@ -127,3 +127,21 @@ def ordered_row_number(
     """
     lead = len(keys) if bucket_keys is None else bucket_keys
     return _number_in_order(df, keys, lead, id_col, rows_per_range)
+
+
+def rows_below(df: DataFrame, column: str, count_col: str, *, rows_per_range: int = 1_000_000) -> DataFrame:
+    """Add ``count_col``: the rows of ``df`` whose non-NULL ``column`` is strictly lower than the row's own.
+
+    Rows are counted per value first, so a value that a third of all rows share is
+    one row from then on.  The counts are added up in ranges of ``rows_per_range``
+    values, and the ranges' totals, one row each, give every range its start.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
+    numbered = ordered_row_number(counts, [SortKey(column)], "_nth", rows_per_range=rows_per_range)
+    ranged = materialize(numbered.withColumn("_range", F.floor((F.col("_nth") - 1) / rows_per_range)))
+    in_range = F.sum("_rows").over(Window.partitionBy("_range").orderBy("_nth")) - F.col("_rows")
+    totals = ranged.groupBy("_range").agg(F.sum("_rows").alias("_total"))
+    starts = totals.select("_range", (F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")).alias("_start"))
+    below = ranged.withColumn("_below", in_range).join(F.broadcast(starts), "_range").select(
+        F.col(column).alias("_value"), (F.col("_start") + F.col("_below")).cast("long").alias(count_col))
+    return df.join(below, df[column] == below["_value"], "left").drop("_value")
