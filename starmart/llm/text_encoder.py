@@ -11,13 +11,21 @@ from tokenizers import Tokenizer
 from starmart.llm.word_cache import WordCache
 
 
+# How byte-level vocabularies write a space.
+_SPACE = "\u0120"
+# Words that are encoded as one running text.
+_RUN = 256
+
+
 class TextEncoder:
     """Encode texts with the ``tokenizers`` library, each distinct word once where the split pattern allows it."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words = WordCache(self.encode_whole)
+        self.words = WordCache(self.encode_words)
+        self.leads = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.leads[[place for token, place in self.tokenizer.get_vocab().items() if token.startswith(_SPACE)]] = True
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         before = spec["pre_tokenizer"] or {}
@@ -30,6 +38,24 @@ class TextEncoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, self.dtype).tobytes() for one in encoded]
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The same for words that can stand alone, all led by a space or none.
+
+        Those led by a space are encoded as running text, many at a time.  Only the
+        first token of each begins with a space, which tells where to cut.
+        """
+        if not words or words[0][0] != " ":
+            return self.encode_whole(words)
+        parts = [words[start:start + _RUN] for start in range(0, len(words), _RUN)]
+        found: list[bytes] = []
+        for part, ids in zip(parts, self.encode_whole(["".join(part) for part in parts]), strict=True):
+            cuts = (np.flatnonzero(self.leads[np.frombuffer(ids, self.dtype)]) * self.dtype.itemsize).tolist()
+            if len(cuts) == len(part):
+                found += [ids[start:end] for start, end in zip(cuts, [*cuts[1:], len(ids)], strict=True)]
+            else:
+                found += self.encode_whole(part)
+        return found
+
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """Ids of each text followed by the id ``end``."""
         last = np.array([end], self.dtype).tobytes()
