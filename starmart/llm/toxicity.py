@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,8 +107,8 @@ def _telling(rows: np.ndarray, hashes: np.ndarray, toxic: np.ndarray) -> np.ndar
 def _once_each(has: list[np.ndarray], toxic: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Each distinct feature set, and the share of its texts that are toxic; copies are no further evidence."""
     places: dict[bytes, int] = {}
-    sets = [places.setdefault(np.asarray(one, np.int64).tobytes(), len(places)) for one in has]
-    return ([np.frombuffer(one, np.int64) for one in places], np.bincount(sets, toxic) / np.bincount(sets))
+    sets = [places.setdefault(np.asarray(one, np.int32).tobytes(), len(places)) for one in has]
+    return ([np.frombuffer(one, np.int32) for one in places], np.bincount(sets, toxic) / np.bincount(sets))
 
 
 class _Sparse:
@@ -184,13 +185,19 @@ def fit_texts(has: list[np.ndarray], own: list[np.ndarray], other: list[np.ndarr
     return ToxicityModel(dict(zip(features.tolist(), weights[:-1].tolist(), strict=True)), float(weights[-1]))
 
 
+def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """One array per row of a column of lists, all cut from one block of numbers."""
+    ends = np.cumsum(pc.list_value_length(column).to_numpy())
+    return np.split(pc.list_flatten(column).to_numpy(), ends[:-1]) if len(column) else []
+
+
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = SAMPLE_DOCUMENTS,
         fairness: float = 1.0) -> ToxicityModel:
     """Learn from at most ``limit`` labelled documents; the labels given are all that it may learn from."""
     featured = F.arrow_udf(_featured, "has array<int>, own array<int>, other array<int>")
-    rows = labelled_sample(docs, labels, label, featured("text"), limit).select("label", "features.*").toPandas()
-    return fit_texts(rows["has"].tolist(), rows["own"].tolist(), rows["other"].tolist(),
-                     rows["label"].to_numpy(int) == 1, fairness)
+    # Arrow keeps the sample's features as plain numbers; as Python objects they would fill the driver.
+    rows = labelled_sample(docs, labels, label, featured("text"), limit).select("label", "features.*").toArrow()
+    return fit_texts(_lists(rows["has"]), _lists(rows["own"]), _lists(rows["other"]), rows["label"].to_numpy() == 1, fairness)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
