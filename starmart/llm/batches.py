@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def text_lists(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[list[str]]:

@@ -16,9 +16,12 @@ T = TypeVar("T")
 
 
 class WordCache(Generic[T]):
-    """What a function gives for each word, kept until ``limit`` words are held."""
+    """What a function gives for each word.
 
-    def __init__(self, compute: Callable[[list[str]], Sequence[T]], limit: int = 600_000):
+    Once more than ``limit`` words are held, only those of the texts at hand stay, which frequent words are among.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Sequence[T]], limit: int = 400_000):
         self.compute = compute
         self.limit = limit
         self.first: dict[str, T | None] = {}
@@ -27,11 +30,12 @@ class WordCache(Generic[T]):
     def split(self, texts: list[str]) -> list[tuple[T, list[T]] | None]:
         """For each text its first word's value and those of the others, or None if words cannot stand alone."""
         words = [text.split(" ") for text in texts]
+        starts, others = {one[0] for one in words}, set().union(*(one[1:] for one in words))
         if len(self.first) + len(self.later) > self.limit:
-            self.first.clear()
-            self.later.clear()
-        self._learn(self.first, {one[0] for one in words}, "")
-        self._learn(self.later, set().union(*(one[1:] for one in words)), " ")
+            self.first = {word: self.first[word] for word in starts if word in self.first}
+            self.later = {word: self.later[word] for word in others if word in self.later}
+        self._learn(self.first, starts, "")
+        self._learn(self.later, others, " ")
         first, later = self.first.__getitem__, self.later.__getitem__
         found = [(first(one[0]), list(map(later, one[1:]))) for one in words]
         return [None if head is None or None in rest else (head, rest) for head, rest in found]
