@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -37,12 +38,21 @@ class _Hidden:
     line: list[str] | None = None
 
 
+@dataclass(eq=False)
+class Element:
+    """An element that blocks stand in: its tag, its class, id and role names, and the element around it."""
+
+    names: tuple[str, ...]
+    around: Element | None = None
+    depth: int = 0
+
+
 @dataclass
 class Block:
-    """The text of a block, the names of the elements around it, and the share of its text in links."""
+    """The text of a block, the innermost element that it stands in, and the share of its text in links."""
 
     text: str
-    path: tuple[str, ...]
+    element: Element | None
     linked: float
 
 
@@ -54,7 +64,8 @@ def blocks(html: str) -> list[Block]:
     only what stands before its own end tag; without one, what follows it is shown.
     """
     found: list[Block] = []
-    open_tags: list[tuple[str, tuple[str, ...]]] = []
+    open_tags: list[tuple[str, Element | None]] = []
+    count: Counter[str] = Counter()
     hidden: list[_Hidden] = []
     parts: list[str] = []
     linked = at = 0
@@ -67,8 +78,7 @@ def blocks(html: str) -> list[Block]:
             element.line = parts[:element.parts]
         text = " ".join(unescape("".join(parts)).split())
         if text and not (open_tags and open_tags[-1][0] == "option"):
-            names = tuple(name for tag, own in open_tags if tag not in INLINE for name in (tag, *own))
-            found.append(Block(text, names, min(1.0, linked / len(text))))
+            found.append(Block(text, open_tags[-1][1] if open_tags else None, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -80,7 +90,7 @@ def blocks(html: str) -> list[Block]:
         closing, tag = mark[1], (mark[2] or "").lower()
         if not tag:
             continue
-        closed = mark[3].endswith("/") and (tag in _DRAWN or any(one in _DRAWN for one, _ in open_tags))
+        closed = mark[3].endswith("/") and (tag in _DRAWN or any(count[one] for one in _DRAWN))
         if tag in _RAW and not closing and not closed:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -92,8 +102,9 @@ def blocks(html: str) -> list[Block]:
         if tag not in INLINE and tag not in HIDDEN:
             end_block()
         if closing:
-            place = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-            if place is not None:
+            if count[tag]:
+                place = next(i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag)
+                count.subtract(one for one, _ in open_tags[place:])
                 del open_tags[place:]
                 while hidden and hidden[-1].place >= place:
                     element = hidden.pop()
@@ -104,9 +115,13 @@ def blocks(html: str) -> list[Block]:
         elif tag not in _EMPTY and not closed:
             if tag in _SELF_ENDING:
                 while open_tags and (open_tags[-1][0] == tag or open_tags[-1][0] in INLINE):
-                    open_tags.pop()
+                    count[open_tags.pop()[0]] -= 1
+            around = open_tags[-1][1] if open_tags else None
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(mark[3]))
-            open_tags.append((tag, tuple(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))))
+            words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
+            own = around if tag in INLINE else Element((tag, *words), around, around.depth + 1 if around else 0)
+            open_tags.append((tag, own))
+            count[tag] += 1
     parts.append(html[at:])
     end_block()
     return found

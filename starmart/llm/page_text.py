@@ -1,23 +1,24 @@
 """The main text of web pages, by a recurrent network that labels every block of a page.
 
-Each block is described by hashed vectors of the elements that it stands in and
+Each block is described by hashed vectors of the tag path that it stands in and
 of its words, and by its length and share of links.  A bidirectional LSTM reads
 a page's blocks in order, so that each is judged by the whole page around it,
 and tells main text from menus, notices, adverts, forms, comments and the like.
 
-Nobody labels pages by hand here.  The network learns from a bounded sample of the
-pages at hand, whose elements and class names say what a block is for, and from
-pages laid out anew from the same text with many kinds of page furniture.  The
-names are often hidden while it learns, so that it also uses place, length, links
-and neighbours.
+Nobody labels pages by hand here.  The network learns from made pages, whose main
+text is known: articles with all kinds of page furniture, laid out from passages of
+a bounded sample of the pages at hand.  Names of elements are clues and no more.
+Many made pages stand in elements with misleading names, such as a body of class
+"has-sidebar", and some furniture has no telling name.  So names of elements that hold
+most of the page's text are told apart from those of smaller ones.
 """
 
 from __future__ import annotations
 
 import random
 import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
+from html import escape
 
 import numpy as np
 import pyarrow as pa
@@ -25,48 +26,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import text_lists
-from starmart.llm.page_blocks import Block, blocks
+from starmart.llm.page_blocks import Block, Element, blocks
 
-SAMPLE_PAGES = 300
+#: Pages whose passages fill the made pages, and how many are made.
+SAMPLE_PAGES, MADE_PAGES = 300, 1200
 HIDDEN_UNITS = 12
-#: The last input for names tells whether they say furniture, which hashes of the many names of a long path can blur.
-_NAMES, _WORDS = 193, 32
+#: Inputs for names of elements with over half of the page's text, for other names, and for words.
+_WIDE, _NARROW, _WORDS = 96, 320, 32
+_NAMES = _WIDE + _NARROW
 _INPUTS = _NAMES + _WORDS + 4
 _PAGES_AT_ONCE = 256
-#: Names of elements, classes and ids of what surrounds an article.
-FURNITURE = frozenset(
-    "nav header footer aside form menu dialog button navigation navbar breadcrumb breadcrumbs sidebar side widget ad ads "
-    "advert advertisement banner sponsor sponsored promo cookie consent notice alert popup modal newsletter subscribe "
-    "signup login search share social related recommended comment comments reply replies discussion respond copyright "
-    "legal disclaimer pagination pager toolbar masthead".split())
-#: Furniture laid around the articles of made pages, before and after them.
-_BEFORE = ("nav", "header", 'div class="menu"', 'div id="navbar"', 'div class="ad"', 'div class="banner"', "aside",
-           'div class="cookie-notice"', 'div class="alert"', 'div class="breadcrumbs"', 'form class="search"',
-           'div class="sponsored"', 'div role="navigation"')
-_AFTER = ("footer", "aside", 'div class="sidebar"', 'section id="comments"', 'div class="comment"', 'ul class="comment-list"',
-          'div class="related"', 'div class="newsletter"', "form", 'div class="share"', 'div class="advertisement"',
-          'div id="footer"', 'div class="copyright"', 'div class="widget"', 'div class="promo"')
-_AROUND = ("article", "main", 'div class="content"', 'div class="post"', 'div id="article-body"', "div", 'div class="entry"')
-
-
-def is_furniture(block: Block) -> bool:
-    """Whether the names around a block say that it is no main text; a header inside an article heads the article."""
-    inside = block.path[block.path.index("article"):] if "article" in block.path else block.path
-    return any(name in FURNITURE and not (name == "header" and inside is not block.path) for name in inside) or (
-        inside is not block.path and any(name in FURNITURE - {"header"} for name in block.path))
+_PASSAGES, _PASSAGE_WORDS = 20, 150
+
+#: What made pages put around articles: the tags and the class or id names of each kind of furniture.
+FURNITURE = {
+    "links": ("nav ul div section header", "nav navigation navbar menu breadcrumb breadcrumbs pagination pager toolbar "
+                                           "related recommended share social tags links"),
+    "notice": ("div section dialog header", "notice cookie consent alert popup modal banner newsletter promo header masthead"),
+    "advert": ("div aside section", "ad ads advert advertisement sponsor sponsored promo banner"),
+    "side": ("aside div section", "sidebar side widget related recommended"),
+    "form": ("form div section", "search login signup subscribe newsletter contact form"),
+    "comments": ("section div ol ul", "comments comment replies reply discussion respond responses"),
+    "end": ("footer div section", "footer copyright legal disclaimer bottom"),
+}
+#: Tags that say by themselves what they hold.
+_TELLING = frozenset("nav header footer aside form dialog".split())
+_ARTICLE = "content post entry article story text body main".split()
+_NEUTRAL = "row col container wrapper inner outer box site page layout left right top wide block".split()
+_PHRASES = ("Home", "About us", "Contact", "Log in", "Sign up", "Search", "Menu", "Share this", "Read more", "Next", "Previous",
+            "Privacy policy", "Terms of use", "All rights reserved", "Advertisement", "Related articles", "Leave a comment",
+            "We use cookies to improve this site", "Subscribe to our newsletter", "Reply", "Posted by a reader")
+
+
+def _names_of(page: list[Block]) -> dict[Element | None, np.ndarray]:
+    """For each element around the blocks, the hashed names of its whole tag path."""
+    held: dict[Element, int] = {}
+    for block in page:
+        element = block.element
+        while element is not None and element not in held:
+            held[element] = 0
+            element = element.around
+        if block.element is not None:
+            held[block.element] += len(block.text)
+    order = sorted(held, key=lambda element: element.depth)
+    for element in reversed(order):
+        if element.around is not None:
+            held[element.around] += held[element]
+    half = sum(len(block.text) for block in page) / 2
+    rows: dict[Element | None, np.ndarray] = {None: np.zeros(_NAMES, np.uint8)}
+    for element in order:
+        row = rows[element] = rows[element.around].copy()
+        for name in element.names:
+            code = zlib.crc32(name.encode())
+            row[code % _WIDE if held[element] > half else _WIDE + code % _NARROW] = 1
+    return rows
 
 
 def block_vectors(page: list[Block]) -> np.ndarray:
     """One row for each block of a page."""
-    rows = np.zeros((len(page), _INPUTS), np.float32)
+    rows, names = np.zeros((len(page), _INPUTS), np.float32), _names_of(page)
     for row, block in zip(rows, page, strict=True):
-        for name in set(block.path):
-            row[zlib.crc32(name.encode()) % (_NAMES - 1)] = 1
-        row[_NAMES - 1] = is_furniture(block)
-        words = block.text.split()
-        for word in words:
-            row[_NAMES + zlib.crc32(word.lower().encode("utf-8", "surrogatepass")) % _WORDS] += 1
-        row[_NAMES:_NAMES + _WORDS] /= max(1.0, float(np.linalg.norm(row[_NAMES:_NAMES + _WORDS])))
+        row[:_NAMES] = names[block.element]
+        words = block.text.lower().split()
+        codes = [zlib.crc32(word.encode("utf-8", "surrogatepass")) % _WORDS for word in words]
+        counts = np.bincount(codes, minlength=_WORDS)
+        row[_NAMES:_NAMES + _WORDS] = counts / max(1.0, float(counts @ counts) ** 0.5)
         row[-4:] = np.log1p(len(words)) / 4, block.linked, block.text[-1] in ".!?", 1
     return rows
 
@@ -155,7 +179,7 @@ def train(pages: list[tuple[np.ndarray, np.ndarray]], steps: int = 260, seed: in
     for step in range(1, steps + 1):
         chosen = [pages[i] for i in rng.integers(0, len(pages), 48)]
         x, present = BlockLabeller.padded([page for page, _ in chosen])
-        x[:, :, :_NAMES] *= rng.random((len(x), x.shape[1], 1)) > 0.15
+        x[:, :, :_NAMES] *= rng.random((len(x), x.shape[1], 1)) > 0.04
         wanted = np.zeros(present.shape, np.float32)
         for i, (_, labels) in enumerate(chosen):
             wanted[:len(labels), i] = labels
@@ -168,51 +192,131 @@ def train(pages: list[tuple[np.ndarray, np.ndarray]], steps: int = 260, seed: in
         for w, g, v, s in zip(weights, found, speed, size, strict=True):
             v += 0.1 * (g - v)
             s += 0.01 * (g * g - s)
-            w -= 0.02 * (v / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
+            w -= 0.03 * (1 - step / (steps + 1)) * (v / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
     return BlockLabeller(tuple(w.astype(np.float32) for w in weights))
 
 
-def made_page(texts: list[str], rng: random.Random) -> tuple[str, int, int]:
-    """A page around some of ``texts``, and the numbers of its first block of main text and of the first after it."""
-    def words(low: int, high: int) -> str:
-        some = rng.choice(texts).split() or ["text"]
-        start = rng.randrange(len(some))
-        return " ".join((some[start:] + some)[:rng.randint(low, high)]).replace("<", "")
-
-    def furniture(kinds: tuple[str, ...]) -> tuple[str, int]:
-        opened = rng.choice(kinds)
-        kind, count = rng.choice(("li", "p", "a", "div")), rng.randint(1, 5)
-        linked = rng.random() < 0.6
-        items = [f'<a href="#">{words(1, 4)}</a>' if linked else words(2, 30) for _ in range(count)]
-        inner = "".join(f"<{kind}>{item}</{kind}>" for item in items)
-        return f"<{opened}>{inner}</{opened.split()[0]}>", 1 if kind == "a" else count
-
-    before = [furniture(_BEFORE) for _ in range(rng.randint(0, 4))]
-    after = [furniture(_AFTER) for _ in range(rng.randint(0, 5))]
-    body = [f"<h1>{words(2, 12)}</h1>"] * (rng.random() < 0.8)
-    body += [f"<{(kind := rng.choice(('p', 'p', 'p', 'p', 'li', 'h2', 'blockquote')))}>{words(1, 120)}</{kind}>"
-             for _ in range(rng.randint(1, 9))]
-    around = rng.choice(_AROUND)
-    first = sum(count for _, count in before)
-    html = (f"<html><body>{''.join(part for part, _ in before)}<{around}>{''.join(body)}</{around.split()[0]}>"
-            f"{''.join(part for part, _ in after)}</body></html>")
-    return html, first, first + len(body)
+class PageMaker:
+    """Lays out pages whose main text is known, filled with passages of real ones."""
+
+    def __init__(self, texts: list[str], seed: int = 7):
+        self.texts = [text.split() for text in texts]
+        self.rng = random.Random(seed)
+
+    def words(self, low: int, high: int) -> str:
+        """Some words in a row."""
+        some = self.rng.choice(self.texts)
+        start = self.rng.randrange(len(some))
+        return escape(" ".join((some[start:] + some)[:self.rng.randint(low, high)]))
+
+    def prose(self, low: int, high: int) -> str:
+        """A paragraph, most often with a full stop."""
+        return self.words(low, high).rstrip(".,") + ("." if self.rng.random() < 0.85 else "")
+
+    def label(self) -> str:
+        """A short text as on menus and buttons."""
+        return self.rng.choice(_PHRASES) if self.rng.random() < 0.5 else self.words(1, 4)
+
+    def element(self, tag: str, names: list[str], inner: str) -> str:
+        """``inner`` in an element whose class or id holds ``names``, often beside others."""
+        names = names + self.rng.sample(_NEUTRAL, self.rng.choice((0, 0, 1, 2)))
+        self.rng.shuffle(names)
+        given = f' {self.rng.choice(("class", "class", "id"))}="{self.rng.choice("- ").join(names)}"' if names else ""
+        return f"<{tag}{given}>{inner}</{tag}>"
+
+    def furniture(self, kind: str) -> str:
+        """One piece of page furniture."""
+        rng = self.rng
+        tags, names = (part.split() for part in FURNITURE[kind])
+        tag, links = rng.choice(tags), [f'<a href="#">{self.label()}</a>' for _ in range(rng.randint(1, 8))]
+        if kind == "links":
+            inner = "".join(f"<li>{link}</li>" for link in links) if rng.random() < 0.7 else " ".join(links)
+        elif kind == "comments":
+            inner = f"<h3>{self.label()}</h3>" * (rng.random() < 0.4)
+            for _ in range(rng.choice((1, 1, 2, 4, 8))):
+                said = f"<b>{self.words(1, 2)}</b>" * (rng.random() < 0.4) + f"<p>{self.prose(1, rng.choice((5, 60)))}</p>"
+                inner += said if rng.random() < 0.4 else self.element(
+                    "li" if tag in ("ol", "ul") else "div", ["comment"] * (rng.random() < 0.7), said)
+        elif kind == "form":
+            inner = "".join(f"<label>{self.label()}</label><input>" for _ in links[:3]) + f"<button>{self.label()}</button>"
+        elif kind == "side":
+            inner = f"<h3>{self.label()}</h3>" + (f"<p>{self.prose(5, 50)}</p>" if rng.random() < 0.5 else
+                                                  "".join(f"<p>{link}</p>" for link in links))
+        else:
+            inner = self.prose(2, 40) if rng.random() < 0.5 else f"<p>{self.prose(2, 30)}</p>" * rng.randint(1, 2)
+        # Only links can be told from an article without any name.
+        named = rng.random() < (0.3 if tag in _TELLING else 0.8 if kind == "links" else 1)
+        return self.element(tag, [rng.choice(names)] if named else [], inner)
+
+    def article(self) -> list[tuple[str, bool]]:
+        """Parts of an article, a few of them furniture between its paragraphs."""
+        rng = self.rng
+        title = f"<h1>{self.words(1, 12)}</h1>"
+        parts = [(f"<header>{title}</header>" if rng.random() < 0.2 else title, True)] * (rng.random() < 0.8)
+        for _ in range(rng.choice((1, 2, 3, 5, 8, 12, 25))):
+            if rng.random() < 0.04:
+                parts.append((self.furniture(rng.choice(("advert", "side", "links", "notice"))), False))
+            tag = rng.choice("p p p p p p p p li h2 blockquote td figcaption pre div".split())
+            text = self.words(1, 8) if tag == "h2" else self.prose(1, rng.choice((10, 60, 150)))
+            if rng.random() < 0.2:
+                text = f'{text} <a href="#">{self.words(1, 5)}</a> {self.prose(1, 20)}'
+            parts.append((f"<{tag}>{text}</{tag}>", True))
+        return parts
+
+    def misleading(self) -> str:
+        """The start tag of an element around most of a page, named for a part that it may not even hold."""
+        rng = self.rng
+        if rng.random() < 0.15:
+            return '<form action="/">'
+        names = [rng.choice(("has", "no", "with", "fixed", "single", "page")) + rng.choice("- _")
+                 + rng.choice(FURNITURE[rng.choice(list(FURNITURE))][1].split()) for _ in range(rng.randint(1, 3))]
+        return f'<{rng.choice(("div", "div", "section", "main"))} class="{" ".join(names + rng.sample(_NEUTRAL, 1))}">'
+
+    def page(self) -> tuple[str, np.ndarray]:
+        """A page, and for each of its blocks whether it is main text."""
+        rng = self.rng
+        before = [(self.furniture(rng.choice(("links", "links", "notice", "advert", "form", "side"))), False)
+                  for _ in range(rng.randint(0, 4))]
+        after = [(self.furniture(rng.choice(("comments", "comments", "end", "end", "side", "links", "advert", "form"))), False)
+                 for _ in range(rng.randint(0, 5))]
+        body: list[tuple[str, bool]] = []
+        if rng.random() < 0.95:
+            tag = rng.choice(("article", "article", "main", "div", "div", "section"))
+            names = f' class="{rng.choice(_ARTICLE)}"' if rng.random() < 0.6 else ""
+            body = [(f"<{tag}{names}>", False), *self.article(), (f"</{tag}>", False)]
+            if rng.random() < 0.3:
+                body = [(self.misleading(), False), *body]
+        parts = [*before, *body, *after]
+        if body and rng.random() < 0.5:
+            parts = [(self.misleading(), False), *parts]
+        labels = [main for part, main in parts for _ in blocks(part)]
+        return f"<html><body>{''.join(part for part, _ in parts)}</body></html>", np.array(labels, bool)
+
+
+def passages(pages: DataFrame, html: str = "html", limit: int = SAMPLE_PAGES) -> list[str]:
+    """Up to 20 passages of up to 150 words from each of at most ``limit`` different pages, chosen by their hash."""
+    def cut(column: pa.Array) -> pa.Array:
+        found = []
+        for page in (page for part in text_lists(column) for page in map(blocks, part)):
+            texts = [words[:_PASSAGE_WORDS] for block in page if block.linked < 0.5 and len(words := block.text.split()) > 7]
+            found.append([" ".join(words) for words in texts[::len(texts) // _PASSAGES + 1]])
+        return pa.array(found, pa.list_(pa.string()))
+
+    keyed = pages.select(F.xxhash64(html).alias("key"), F.col(html).alias("html")).where("html is not null")
+    last = keyed.select("key").distinct().orderBy("key").limit(limit).agg(F.max("key")).first()[0]
+    chosen = keyed.where(F.col("key") <= F.lit(last)).dropDuplicates(["key"])
+    texts = F.arrow_udf(cut, "array<string>")("html")
+    return [text for row in sorted(chosen.select("key", texts).collect()) for text in row[1]]
 
 
 def fit(pages: DataFrame, html: str = "html", limit: int = SAMPLE_PAGES) -> BlockLabeller:
-    """Learn from at most ``limit`` pages, chosen by their hash, and twice as many made from their text."""
-    sample = [row[0] for row in pages.select(html).where(F.length(html) < 50_000).orderBy(F.xxhash64(html)).limit(limit).collect()]
-    rng, lessons = random.Random(7), []
-    texts = ["A line of text to lay out pages with."]
-    for page in map(blocks, sample):
-        if page:
-            lessons.append((block_vectors(page), np.array([not is_furniture(block) for block in page])))
-            texts += [block.text for block in page if not is_furniture(block)]
-    for _ in range(2 * SAMPLE_PAGES):
-        made, first, last = made_page(texts, rng)
-        page = blocks(made)
-        places = np.arange(len(page))
-        lessons.append((block_vectors(page), (places >= first) & (places < last)))
+    """Learn from pages made of passages from at most ``limit`` of the pages."""
+    maker = PageMaker(passages(pages, html, limit) or ["A line of text to lay out pages with."])
+    lessons = []
+    for _ in range(MADE_PAGES):
+        page, labels = maker.page()
+        if len(labels):
+            lessons.append((block_vectors(blocks(page)), labels))
     return train(lessons)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starmart.llm.page_blocks import blocks
+from starmart.llm.page_text import block_vectors
 
 
 @pytest.mark.parametrize(("html", "texts"), [
@@ -19,3 +20,9 @@ from starmart.llm.page_blocks import blocks
 ])
 def test_hidden_elements_take_no_other_text_along(html, texts):
     assert [block.text for block in blocks(html)] == texts
+
+
+def test_many_elements_left_open_cost_no_more_than_their_number():
+    found = blocks("<div><i>word</b>" * 20_000)
+    assert len(found) == 20_000 and found[-1].element.depth == 19_999
+    assert block_vectors(found).shape[0] == 20_000
