@@ -7,7 +7,9 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmart.model import FEED_COLUMNS
 from starmart.operators.ranking import SortKey, asc, desc, global_dense_rank, ordered_row_number
+from starmart.plans import feed
 
 
 def _rows(n: int, seed: int):
@@ -56,3 +58,13 @@ def test_row_number_is_dense_and_ordered(spark):
     by_number = [r for r in sorted(rows, key=lambda r: r["n"])]
     keys = [((r["a"] is None), r["a"] or 0, r["i"]) for r in by_number]
     assert keys == sorted(keys)
+
+
+def test_feed_rows_are_sorted_in_ranges_of_bounded_size(spark):
+    rows = spark.range(800_000).select(
+        F.lit("f.csv").alias("source_file"),
+        *[(F.col("id").cast("string") if name == "id" else F.lit(None).cast("string")).alias(name) for name in FEED_COLUMNS])
+    sorted_files = feed.stage(rows).inputFiles()
+    ranges = spark.read.parquet(*sorted_files).groupBy(F.input_file_name()).count().collect()
+    assert sum(row["count"] for row in ranges) == 800_000
+    assert max(row["count"] for row in ranges) < 150_000
