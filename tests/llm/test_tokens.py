@@ -11,6 +11,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from starmart.llm import sequence_packing, token_counts, token_records
+from starmart.llm.text_encoder import TextEncoder
+from starmart.llm.word_cache import WordCache
 
 END = 2
 SCHEMA = "part string, doc_id long, text string, start int"
@@ -45,6 +47,22 @@ def test_counts_equal_the_library(docs, ids, tokenizer_file):
         assert (row["n_bytes"], row["n_tokens"], row["over_limit"]) == (len((text or "").encode()), len(own), len(own) > 1024)
 
 
+def test_words_around_a_line_break_are_looked_up_apart():
+    computed = []
+    cache = WordCache(lambda words: computed.extend(words) or [len(word) for word in words])
+    assert cache.split(["one two\nthree", "six two\nten", "a \nb", ""]) == [(3, [4, 6]), (3, [4, 4]), None, None]
+    assert sorted(computed) == ["\nten", "\nthree", " two", "one", "six"]
+
+
+def test_any_mix_of_white_space_is_encoded_as_by_the_library(tokenizer_file):
+    parts = ["a", "word", " ", " ", "\n", "\n", "\n\n", "\t", "\r", "\x1c", "\x85", "It's", "12", ".", "é", "漢", "</s>"]
+    random = np.random.default_rng(4)
+    texts = ["".join(random.choice(parts, random.integers(0, 14))) for _ in range(3000)]
+    expected = [one.ids for one in Tokenizer.from_file(tokenizer_file).encode_batch(texts, add_special_tokens=False)]
+    assert [ids[:-1].tolist() for ids in TextEncoder(tokenizer_file).encode(texts, END)] == expected
+    assert token_counts.PairMerger(tokenizer_file).count(texts) == list(map(len, expected))
+
+
 def test_records_round_trip_in_order(spark, docs, ids, scratch, tokenizer_file):
     files = token_records.write_records(docs, f"{scratch}/records", tokenizer_file, END)
     found = sorted(map(tuple, token_records.read_records(files, tokenizer_file).collect()))
