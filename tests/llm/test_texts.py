@@ -133,6 +133,17 @@ def test_labels_not_learned_from(spark, data_dir, job, label, least):
     assert scored.agg(F.avg((F.col(label) == F.col("predicted")).cast("int"))).first()[0] > least
 
 
+def test_quality_is_learned_from_every_labelled_document(spark):
+    # Made-up texts: 30 of 24,000 documents shout and are poor.  They come last by the hash of their ids.
+    ids = spark.range(24_000).select(F.col("id").alias("doc_id"))
+    loud = [row["doc_id"] for row in ids.orderBy(F.xxhash64("doc_id").desc()).limit(30).collect()]
+    calm = F.concat(F.lit("calm words "), F.col("doc_id").cast("string"))
+    docs = ids.select("doc_id", F.when(F.col("doc_id").isin(loud), "LOUD WORDS").otherwise(calm).alias("text"))
+    labels = ids.select("doc_id", (~F.col("doc_id").isin(loud)).cast("int").alias("quality"))
+    scored = quality_ranking.score_quality(docs, quality_ranking.fit(docs, labels)).join(labels, "doc_id")
+    assert scored.where("predicted = quality").count() == 24_000
+
+
 def test_classifiers_take_odd_texts_and_no_labels(spark):
     odd = spark.createDataFrame(ODD, "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
