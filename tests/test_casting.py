@@ -41,6 +41,12 @@ def test_dates(spark):
                    d(24, 1, 2), None]
 
 
+def test_text_after_a_date_and_short_years(spark):
+    values = ["1/2/2024\n2025-01-01", "1/2/2024/5", "1/2/20245", "1/2/202", "12/31/99", "2/29/2023", "1/0/2024", "x1/2/2024"]
+    d = datetime.date
+    assert _apply(spark, values, parse_mdy) == [d(2024, 1, 2), d(2024, 1, 2), None, None, d(99, 12, 31), None, None, None]
+
+
 def test_content_key_encoding(spark):
     df = spark.createDataFrame([(" a ", None, Decimal("5.00"))], "x string, y string, z decimal(10,2)")
     got = df.select(content_key(["x", "y", "z"])).first()[0]

@@ -83,6 +83,14 @@ def test_quarantine_sets_lost_rows_aside(spark, scratch):
     assert reasons == ["sale_date", "store_email"]
 
 
+def test_quarantine_load_writes_only_tables_of_the_warehouse(spark, scratch):
+    feed = _files(f"{scratch}/in", [("a.csv", _clean_rows(0))])
+    etl.star_load_quarantine(spark, feed, f"{scratch}/wh")
+    version, = (name for name in os.listdir(f"{scratch}/wh") if name.startswith("version-"))
+    assert sorted(os.listdir(f"{scratch}/wh/{version}")) == sorted(
+        f"{name}.parquet" for name in (*etl.QUARANTINE_TABLES, etl.LOADED_FILES))
+
+
 def test_end_to_end_publishes_reports_only_after_a_load(spark, scratch):
     feed = _files(f"{scratch}/in", [("a.csv", _clean_rows(0))])
     target = FolderTarget(f"{scratch}/reports")
