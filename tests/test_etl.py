@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 
-from starmart.model import WAREHOUSE_TABLES
+from starmart.model import FEED_COLUMNS, WAREHOUSE_TABLES
 from starmart.plans import etl, loads
 from starmart.plans.publish import FolderTarget
+from starmart.session import checkpoint_root
 from starmart.sources import tables
 from starmart.sources.tables import read_star
 
@@ -133,6 +136,16 @@ def test_customer_upsert_keeps_known_rows(spark, scratch):
     assert etl.upsert_dimension(merged_df, staged).count() == 4
 
 
+def test_incremental_load_writes_new_feed_rows_once(spark, scratch):
+    warehouse, shared = f"{scratch}/wh", Path(checkpoint_root(spark).removeprefix("file:"))
+    etl.star_load(spark, _files(f"{scratch}/in", [("a.csv", _clean_rows(0))]), warehouse)
+    before = set(shared.iterdir())
+    etl.incremental_star_load(spark, feed_frame(spark, [("b.csv", r) for r in _clean_rows(2)]), warehouse).collect()
+    files = [file for folder in set(shared.iterdir()) - before for file in folder.rglob("*.parquet") if file.is_file()]
+    whole = [file for file in files if set(FEED_COLUMNS) <= set(pq.read_schema(file).names)]
+    assert sum(pq.read_metadata(file).num_rows for file in whole) == 3
+
+
 def _amounts(spark, warehouse):
     return sorted(str(row["sale_total_price"]) for row in _table(spark, warehouse, "fact_sale").collect())
 
