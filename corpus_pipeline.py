@@ -43,9 +43,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep one document of each group of near-duplicates, the one with the smallest id; those without an id come last."""
     docs = with_row_keys(docs)
     groups = near_duplicates.near_duplicates(docs, doc_id="row_key").select("row_key", "component_id")
+    members = materialize(groups.join(docs.select("row_key", "doc_id"), "row_key"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    kept = groups.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("row_key"))
-    return docs.join(materialize(kept.select("row_key")), "row_key", "left_semi").drop("row_key")
+    kept = members.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1")
+    copies = materialize(members.join(kept, "component_id").where("row_key != kept").select("row_key"))
+    # Most documents stay, so the keys of the others are few; broadcast, they spare a shuffle of all texts.
+    few = copies.count() <= near_duplicates.BROADCAST_IDS
+    return docs.join(F.broadcast(copies) if few else copies, "row_key", "left_anti").drop("row_key")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

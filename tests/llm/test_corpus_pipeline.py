@@ -16,10 +16,16 @@ def test_documents_without_an_own_id_are_told_apart(spark, scratch):
     docs = spark.createDataFrame([(None, _words(0), "a"), (None, _words(100), "b"), (None, _words(100), "c"), (5, _words(200), "d"),
                                   (5, _words(200), "d"), (None, _words(300), "e"), (None, _words(400), "f"), (9, _words(400), "g"),
                                   (8, _words(400), "h")], SCHEMA)
-    one = corpus_pipeline.one_of_each_group(spark, docs, scratch)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        one = corpus_pipeline.one_of_each_group(spark, docs, scratch)
+        plan = one._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert set(one.columns) == set(docs.columns)
     kept = sorted(row["lang"] for row in one.collect())
     assert kept in (["a", "b", "d", "e", "h"], ["a", "c", "d", "e", "h"])
+    assert "Exchange hashpartitioning" not in plan  # texts stay where they are
     clean = corpus_pipeline.without_benchmarks(spark, docs, scratch)
     assert sorted(row["lang"] for row in clean.collect()) == ["a", "b", "c", "d", "d", "f", "g", "h"]
 
